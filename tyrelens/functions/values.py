@@ -44,8 +44,9 @@ ACTIVITY_CODES = {
 # Unicode white space at either end of a value.
 _EDGE_BLANKS = r"(?U)^\s+|\s+$"
 
-# A valid value: 1 to 100 letters, digits, underscores, white space or '-'.
-VALUE_PATTERN = r"(?U)\A[\w\s-]{1,100}\z"
+# A valid value: 1 to 100 Unicode letters, decimal digits, underscores,
+# white space or '-', with nothing after (a final newline is not allowed).
+VALUE_PATTERN = r"(?U)\A[\p{L}\p{Nd}_\s-]{1,100}\z"
 
 
 def strip_blank(col: Column | str) -> Column:
