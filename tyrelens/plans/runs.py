@@ -272,3 +272,20 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.warehouse_columns(spark, data_dir),
         [tables.stock_history(spark, data_dir), tables.forecast_rows(spark, data_dir)],
     )
+
+
+def _multi_run_scan_sql() -> str:
+    from tyrelens.plans.loading import prediction_columns_sql
+
+    return f"""
+WITH runs AS (
+  SELECT DISTINCT source_table, {_run_date('source_table')} AS run_date
+  FROM forecast_rows WHERE starts_with(source_table, 'pred_velt_man_')),
+latest AS (SELECT * FROM runs WHERE run_date IS NOT NULL AND run_date IN
+           (SELECT DISTINCT run_date FROM runs WHERE run_date IS NOT NULL ORDER BY run_date DESC LIMIT 4))
+SELECT latest.run_date, {_label('latest.run_date')} AS prediction_week, {prediction_columns_sql()}
+FROM forecast_rows JOIN latest USING (source_table)
+"""
+
+
+LATEST_FOUR_RUNS_SQL = _multi_run_scan_sql()

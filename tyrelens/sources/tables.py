@@ -95,3 +95,15 @@ def entity_registry(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FILTER_REQUESTS)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``name`` under ``root`` as a file stream (new files are picked up as they land).
+
+    The path is an exact glob of the table's file or folder, so sibling
+    tables with a longer name are not picked up.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
