@@ -149,9 +149,13 @@ def align_actuals(predictions: DataFrame, history: DataFrame) -> DataFrame:
     once with a null actual. Meant for one run against one history table.
     """
     p = predictions.select("date_key", "stock_prediction")
-    h = history.select(F.col("date_key").alias("_d"), nan_to_null("Sum_stock_quantity").alias("Sum_stock_quantity"))
-    joined = p.join(h, p["date_key"] == h["_d"], "left")
-    return joined.where(F.col("_d").isNull() | F.coalesce(F.col("Sum_stock_quantity") != 0, F.lit(True))).select(
+    h = history.select(
+        F.col("date_key").alias("_d"),
+        nan_to_null("Sum_stock_quantity").alias("Sum_stock_quantity"),
+        F.lit(True).alias("_seen"),
+    )
+    joined = p.join(h, p["date_key"].eqNullSafe(h["_d"]), "left")
+    return joined.where(F.col("_seen").isNull() | F.coalesce(F.col("Sum_stock_quantity") != 0, F.lit(True))).select(
         "date_key", "stock_prediction", "Sum_stock_quantity"
     )
 

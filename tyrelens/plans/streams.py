@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tyrelens.operators.history import CURATED_KEY
 from tyrelens.session import fresh_folder
 from tyrelens.sources import snapshots, tables
 from tyrelens.streaming import jobs
@@ -32,7 +31,7 @@ def stockout_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     result = snapshots.read_latest(spark, out)
     if result is None:
         return jobs.stockout_weeks(tables.stock_history(spark, data_dir)).where(F.lit(False))
-    return result.select(*CURATED_KEY[:1], "tyre_brand", "tyre_season_french", "tyre_fullsize", "week", "zero_days", "first_zero")
+    return jobs.read_stockout_weeks(result)
 
 
 STOCKOUT_WEEKS_SQL = """

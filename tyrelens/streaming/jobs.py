@@ -41,46 +41,44 @@ def history_upsert_stream(stream: DataFrame, curated_root: str, checkpoint: str,
     return _run(stream.writeStream.foreachBatch(merge), checkpoint, once)
 
 
-def _utc_midnight(date_col: str):
-    return F.timestamp_seconds(F.unix_date(F.col(date_col)).cast("bigint") * F.lit(86400))
+STOCKOUT_KEY = ("source_table", *DIMENSIONS, "week")
 
 
-STOCKOUT_KEY = ("source_table", *DIMENSIONS, "week")
+def _zero_day_sets(rows: DataFrame) -> DataFrame:
+    """Per table, product and week: the set of days with exactly zero stock."""
+    zero = rows.where(F.col("Sum_stock_quantity") == 0)
+    return zero.groupBy("source_table", *DIMENSIONS, week_start("date_key").alias("week")).agg(
+        F.collect_set("date_key").alias("_days")
+    )
 
 
 def stockout_weeks_stream(stream: DataFrame, output_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Days with zero stock per table, product and Monday-to-Sunday week, kept up to date.
 
-    A streaming aggregation keeps, per group, the set of zero-stock days
-    (at most seven). The watermark on the day lets state for weeks older
-    than ``LATENESS`` be dropped. Each batch's updated groups replace their
-    rows in the next version of the output table.
+    Each micro-batch's zero-stock days are grouped per week (at most seven
+    per group) and united with the stored sets in the next version of the
+    output table. Set union is idempotent, so a replayed batch changes
+    nothing, and a row arriving weeks late still lands in its week.
     """
-    zero = stream.where(F.col("Sum_stock_quantity") == 0).select(
-        "source_table", *DIMENSIONS, "date_key", _utc_midnight("date_key").alias("_day")
-    )
-    weekly = (
-        zero.withWatermark("_day", LATENESS)
-        .groupBy("source_table", *DIMENSIONS, F.window("_day", "7 days", "7 days", "4 days").alias("_w"))
-        .agg(F.collect_set("date_key").alias("_days"))
-    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updated = batch.select(
-            "source_table", *DIMENSIONS,
-            F.date_from_unix_date((F.unix_seconds(F.col("_w.start")) / 86400).cast("int")).alias("week"),
-            F.size("_days").cast("bigint").alias("zero_days"),
-            F.array_min("_days").alias("first_zero"),
-        )
+        fresh = _zero_day_sets(batch)
         current = snapshots.read_latest(spark, output_root)
-        if current is not None:
-            cond = [current[c].eqNullSafe(updated[c]) for c in STOCKOUT_KEY]
-            kept = current.join(updated.select(*STOCKOUT_KEY), cond, "left_anti")
-            updated = kept.unionByName(updated)
-        snapshots.write_version(updated, output_root)
+        rows = fresh if current is None else current.unionByName(fresh)
+        merged = rows.groupBy(*STOCKOUT_KEY).agg(F.array_distinct(F.flatten(F.collect_list("_days"))).alias("_days"))
+        snapshots.write_version(merged, output_root)
+
+    return _run(stream.writeStream.foreachBatch(merge), checkpoint, once)
 
-    return _run(weekly.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
+
+def read_stockout_weeks(sets: DataFrame) -> DataFrame:
+    """Final form of the stored zero-day sets."""
+    return sets.select(
+        *STOCKOUT_KEY,
+        F.size("_days").cast("bigint").alias("zero_days"),
+        F.array_min("_days").alias("first_zero"),
+    )
 
 
 def stockout_weeks(history: DataFrame) -> DataFrame:
