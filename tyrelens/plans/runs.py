@@ -289,3 +289,42 @@ FROM forecast_rows JOIN latest USING (source_table)
 
 
 LATEST_FOUR_RUNS_SQL = _multi_run_scan_sql()
+
+
+_COLUMN_LISTS_SQL = "SELECT table_name, list(column_name ORDER BY ordinal_position) AS columns FROM warehouse_columns GROUP BY 1"
+
+PAIR_CONSISTENCY_SQL = f"""
+WITH k AS ({CATALOG_FAMILY_SQL}),
+cols AS ({_COLUMN_LISTS_SQL}),
+h AS (SELECT table_name AS hist_table, lower(nullif(split_part(table_name, '_', 4), '')) AS platform,
+             lower(nullif(split_part(table_name, '_', 5), '')) AS activity
+      FROM k WHERE family = 'history' AND starts_with(table_name, 'fullsize_stock_hist_')),
+p AS (SELECT table_name AS pred_table, lower(nullif(split_part(table_name, '_', 2), '')) AS platform,
+             lower(nullif(split_part(table_name, '_', 3), '')) AS activity
+      FROM k WHERE family = 'prediction'),
+j AS (
+  SELECT h.hist_table, p.pred_table,
+         lower(CASE WHEN starts_with(h.hist_table, 'fullsize_stock_hist_') THEN substr(h.hist_table, 21) ELSE h.hist_table END)
+           = lower(CASE WHEN starts_with(p.pred_table, 'pred_') THEN substr(p.pred_table, 6) ELSE p.pred_table END) AS suffix_match,
+         list_sort(list_distinct(list_filter(hc.columns, lambda c: NOT list_contains(pc.columns, c)))) AS missing
+  FROM h JOIN p ON h.platform = p.platform AND h.activity = p.activity
+  JOIN cols hc ON hc.table_name = h.hist_table JOIN cols pc ON pc.table_name = p.pred_table)
+SELECT hist_table, pred_table, suffix_match, missing, suffix_match AND len(missing) = 0 AS consistent FROM j
+"""
+
+WAREHOUSE_AUDIT_SQL = f"""
+WITH k AS ({CATALOG_FAMILY_SQL}),
+cols AS ({_COLUMN_LISTS_SQL}),
+h AS (SELECT table_name, lower(string_split(substr(table_name, 21), '_')[1]) AS p,
+             lower(string_split(substr(table_name, 21), '_')[2]) AS a
+      FROM k WHERE family = 'history' AND starts_with(table_name, 'fullsize_stock_hist_')
+        AND len(string_split(substr(table_name, 21), '_')) = 2),
+pp AS (SELECT lower(table_name) AS want, min(table_name) AS partner FROM k WHERE family = 'prediction' GROUP BY 1),
+j AS (
+  SELECT h.table_name, hc.columns, pp.partner,
+         CASE WHEN pp.partner IS NOT NULL
+              THEN list_sort(list_distinct(list_filter(hc.columns, lambda c: NOT list_contains(coalesce(pc.columns, []), c)))) END AS missing
+  FROM h LEFT JOIN pp ON pp.want = 'pred_' || h.p || '_' || h.a
+  LEFT JOIN cols hc ON hc.table_name = h.table_name LEFT JOIN cols pc ON pc.table_name = pp.partner)
+SELECT table_name, columns, partner, missing, partner IS NOT NULL AND coalesce(len(missing), 1) = 0 AS consistent FROM j
+"""
