@@ -241,10 +241,11 @@ def weekly_error_quantiles(
         "source_table", week_start("date_key").alias("week"), e.alias("_e"),
         (F.col("_n_p") * F.col("_n_a")).alias("_w"),
     ).groupBy("source_table", "week", "_e").agg(F.sum("_w").alias("_w"))
-    totals = errors.groupBy("source_table", "week").agg(F.sum("_w").alias("pairs"))
-    with_totals = errors.join(totals, ["source_table", "week"])
-    qs = weighted_quantile_ranks(with_totals, ["source_table", "week"], "_e", "_w", "pairs", quantiles)
-    return totals.join(qs, ["source_table", "week"]).select(
+    groups = ["source_table", "week"]
+    totals = errors.groupBy(*groups).agg(F.sum("_w").alias("pairs"))
+    with_totals = _null_safe_join(errors, totals, groups, "inner")
+    qs = weighted_quantile_ranks(with_totals, groups, "_e", "_w", "pairs", quantiles)
+    return _null_safe_join(totals, qs, groups, "inner").select(
         "source_table", "week", F.col("pairs").cast("bigint").alias("pairs"), *quantiles.keys()
     )
 
