@@ -75,3 +75,47 @@ def test_quality_report_counts(spark):
     ]
     r = hist.quality_report(_hist_rows(spark, rows)).first()
     assert tuple(r)[1:] == (5, 1, 1, 1, 1, 1, 1)
+
+
+def _curated_rows(spark, path):
+    return sorted(tuple(r) for r in spark.read.parquet(path).select(*hist.HISTORY_ROW).collect())
+
+
+def test_partitioned_upsert_survives_reruns(spark):
+    from tyrelens.sources import partitioned
+
+    root = tempfile.mkdtemp(prefix="curated-")
+    t1, t2 = dt.datetime(2024, 1, 2), dt.datetime(2024, 3, 9)
+    first = _hist_rows(spark, [
+        ("h", dt.date(2024, 1, 1), "A", "S", "Z", 5.0, 1.0, t1),
+        ("h", dt.date(2024, 2, 1), "A", "S", "Z", 6.0, 1.0, t1),
+        ("g", None, "A", "S", "Z", 1.0, 1.0, t1),
+    ])
+    late = _hist_rows(spark, [("h", dt.date(2024, 1, 1), "A", "S", "Z", 9.0, 1.0, t2)])
+
+    def run(rows, batch):
+        partitioned.upsert(spark, hist.with_month(rows), f"{root}/t", f"{root}/s", batch,
+                           hist.CURATED_PARTITIONS, hist.merge_partitions)
+
+    run(first, "1")
+    run(first, "1")
+    assert len(_curated_rows(spark, f"{root}/t")) == 3
+    run(late, "2")
+    after = _curated_rows(spark, f"{root}/t")
+    assert len(after) == 3 and ("h", dt.date(2024, 1, 1), "A", "S", "Z", 9.0, 1.0, t2) in after
+    # A batch whose staged copy exists is finished from that copy on rerun.
+    run(late, "2")
+    assert _curated_rows(spark, f"{root}/t") == after
+
+
+def test_stream_restart_changes_nothing(spark, sf0001):
+    from tyrelens.sources import tables
+    from tyrelens.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    for _ in range(2):
+        stream = tables.stream_table(spark, sf0001, tables.STOCK_HISTORY)
+        jobs.history_upsert_stream(stream, f"{root}/out", f"{root}/ck").awaitTermination()
+    rows = spark.read.parquet(f"{root}/out/table")
+    expected = hist.latest_per_key(tables.stock_history(spark, sf0001))
+    assert rows.count() == expected.count()

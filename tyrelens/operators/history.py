@@ -60,6 +60,20 @@ def merge_latest(curated: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return latest_per_key(rows)
 
 
+# Partitions of the curated history table: source table and calendar month.
+CURATED_PARTITIONS = ("source_table", "month")
+
+
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the ``month`` partition column (``yyyy-MM`` of ``date_key``)."""
+    return rows.withColumn("month", F.date_format("date_key", "yyyy-MM"))
+
+
+def merge_partitions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Merge for partitioned curated history: latest row per key, with ``month``."""
+    return with_month(merge_latest(current, incoming))
+
+
 def _late(days_after: int = 2):
     """Arrived at or after UTC midnight starting the second day after the date."""
     return F.unix_seconds(F.col("ingested_at")) >= utc_day_start_seconds("date_key", days_after)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tyrelens.operators import history as hist
 from tyrelens.session import fresh_folder, job_folder
-from tyrelens.sources import snapshots, tables
+from tyrelens.sources import partitioned, tables
 
 
 def _scoped(data_dir: str) -> str:
@@ -44,19 +45,30 @@ LEFT JOIN (SELECT source_table, count(*) AS conflicts FROM k WHERE pairs > 1 GRO
 """
 
 
-def history_upsert(spark: SparkSession, data_dir: str, curated_root: str | None = None) -> DataFrame:
-    """Merge all stock history into the curated latest-value table and return the new version.
+def history_upsert(
+    spark: SparkSession, data_dir: str, curated_root: str | None = None, batch_id: str | None = None
+) -> DataFrame:
+    """Merge all stock history into the curated latest-value table and return it.
 
-    The curated table lives under ``curated_root`` (by default a folder of
-    the checkpoint root named after the input). The merge reads the newest
-    complete version, writes the next one, and is idempotent, so rerunning
-    after a stop neither loses nor doubles rows.
+    The curated table is partitioned by source table and month, under
+    ``curated_root`` (by default a folder of the checkpoint root named after
+    the input). Only the partitions the incoming rows touch are read and
+    replaced; the merge is idempotent, so rerunning a batch after a stop
+    neither loses nor doubles rows.
     """
     root = curated_root or job_folder(spark, "curated_history", _scoped(data_dir))
-    current = snapshots.read_latest(spark, root, tables.SCHEMAS[tables.STOCK_HISTORY])
-    merged = hist.merge_latest(current, tables.stock_history(spark, data_dir))
-    path = snapshots.write_version(merged, root)
-    return spark.read.schema(tables.SCHEMAS[tables.STOCK_HISTORY]).parquet(path)
+    incoming = hist.with_month(tables.stock_history(spark, data_dir))
+    batch = batch_id or uuid.uuid4().hex
+    partitioned.upsert(
+        spark, incoming, f"{root}/table", f"{root}/staging", batch,
+        hist.CURATED_PARTITIONS, hist.merge_partitions,
+    )
+    return read_curated(spark, f"{root}/table")
+
+
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """The curated history table, in stored column order."""
+    return spark.read.parquet(path).select(*hist.HISTORY_ROW)
 
 
 LATEST_HISTORY_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tyrelens.plans.history import read_curated
 from tyrelens.session import fresh_folder
 from tyrelens.sources import snapshots, tables
 from tyrelens.streaming import jobs
@@ -20,7 +21,7 @@ def history_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _folders(spark, "history_stream_upsert")
     stream = tables.stream_table(spark, data_dir, tables.STOCK_HISTORY)
     jobs.history_upsert_stream(stream, out, ck).awaitTermination()
-    return snapshots.read_latest(spark, out, tables.SCHEMAS[tables.STOCK_HISTORY])
+    return read_curated(spark, f"{out}/table")
 
 
 def stockout_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tyrelens.operators import entities as ent
 from tyrelens.operators import history as hist
 from tyrelens.operators.runs import with_lineage
 from tyrelens.schema import DIMENSIONS, PREDICTION_COLUMNS
-from tyrelens.sources import snapshots, tables
+from tyrelens.sources import partitioned, snapshots, tables
 
 # How late a history row may arrive after its date and still be counted.
 LATENESS = "60 days"
@@ -27,16 +27,18 @@ def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
 def history_upsert_stream(stream: DataFrame, curated_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Merge each micro-batch of arriving history into the curated latest-value table.
 
-    Each batch writes the next complete version of the curated table. The
-    merge is idempotent, so a batch replayed after a stop gives the same
-    table and nothing is lost or doubled.
+    The curated table (``<curated_root>/table``) is partitioned by source
+    table and month; a batch reads and replaces only the partitions it
+    touches, staged under its batch id. A batch replayed after a stop finds
+    its staged copy and replaces the same partitions again, so nothing is
+    lost or doubled.
     """
-    schema = tables.SCHEMAS[tables.STOCK_HISTORY]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = snapshots.read_latest(spark, curated_root, schema)
-        snapshots.write_version(hist.merge_latest(current, batch), curated_root)
+        partitioned.upsert(
+            batch.sparkSession, hist.with_month(batch), f"{curated_root}/table", f"{curated_root}/staging",
+            str(batch_id), hist.CURATED_PARTITIONS, hist.merge_partitions,
+        )
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint, once)
 
