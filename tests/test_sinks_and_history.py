@@ -119,3 +119,14 @@ def test_stream_restart_changes_nothing(spark, sf0001):
     rows = spark.read.parquet(f"{root}/out/table")
     expected = hist.latest_per_key(tables.stock_history(spark, sf0001))
     assert rows.count() == expected.count()
+
+
+def test_run_feed_restart_adds_no_rows(spark, sf0001):
+    from tyrelens.sources import tables
+    from tyrelens.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="runs-")
+    for _ in range(2):
+        stream = tables.stream_table(spark, sf0001, tables.FORECAST_ROWS)
+        jobs.forecast_run_stream(stream, f"{root}/out", f"{root}/ck").awaitTermination()
+    assert jobs.read_run_table(spark, f"{root}/out").count() == tables.forecast_rows(spark, sf0001).count()
