@@ -12,7 +12,7 @@ from tyrelens.operators import entities as ent
 from tyrelens.operators import history as hist
 from tyrelens.operators.runs import with_lineage
 from tyrelens.schema import DIMENSIONS, PREDICTION_COLUMNS
-from tyrelens.sources import partitioned, snapshots, tables
+from tyrelens.sources import partitioned, snapshots
 
 # How late a history row may arrive after its date and still be counted.
 LATENESS = "60 days"
