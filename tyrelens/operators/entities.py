@@ -141,16 +141,16 @@ def alias_matches(texts: DataFrame, aliases: DataFrame, id_col: str = "doc_id",
 
     ``aliases`` holds cleaned ``alias, token`` rows. Each distinct token
     (ignoring case) is searched once; a body position found for two tokens of
-    one alias with the same text counts once. The token list is gathered on
-    the driver after a size check; beyond ``MAX_ALIAS_TOKENS`` the request
-    is refused rather than building an oversized plan.
+    one alias with the same text counts once. The alias-token pairs are
+    counted first; up to ``MAX_ALIAS_TOKENS`` of them are gathered on the
+    driver and broadcast, beyond that the request is refused rather than
+    building an oversized plan or broadcast.
     """
     pairs = alias_tokens(aliases)
-    distinct = pairs.select("_lower").distinct()
-    n = distinct.count()
+    n = pairs.count()
     if n > MAX_ALIAS_TOKENS:
-        raise ValueError(f"{n} distinct tokens exceed the limit of {MAX_ALIAS_TOKENS}")
-    tokens = sorted(r["_lower"] for r in distinct.collect())
+        raise ValueError(f"{n} alias tokens exceed the limit of {MAX_ALIAS_TOKENS}")
+    tokens = sorted({r["_lower"] for r in pairs.select("_lower").collect()})
     found = find_matches(texts, [literal_pattern(t) for t in tokens], id_col, text_col)
     index = texts.sparkSession.createDataFrame(list(enumerate(tokens)), "pattern_index INT, _lower STRING")
     tagged = found.join(F.broadcast(index), "pattern_index").join(F.broadcast(pairs.select("alias", "_lower")), "_lower")
