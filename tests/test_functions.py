@@ -73,3 +73,15 @@ def test_percentage_error_keeps_sign(spark):
     )
     got = [r[0] for r in df.select(percentage_error("p", "a")).collect()]
     assert got == [3.0, -2.0, None, None, None]
+
+
+def test_text_dates_are_read_strictly(spark):
+    import pytest
+
+    from tyrelens.plans.loading import _as_date
+
+    good = spark.createDataFrame([("2024-01-05",), (None,), ("2024-02-29 00:00:00",)], "d string")
+    assert [r[0] for r in good.select(_as_date(good, "d")).collect()] == [dt.date(2024, 1, 5), None, dt.date(2024, 2, 29)]
+    bad = spark.createDataFrame([("2024-02-30",)], "d string")
+    with pytest.raises(Exception):
+        bad.select(_as_date(bad, "d")).collect()
