@@ -103,9 +103,18 @@ def test_partitioned_upsert_survives_reruns(spark):
     run(late, "2")
     after = _curated_rows(spark, f"{root}/t")
     assert len(after) == 3 and ("h", dt.date(2024, 1, 1), "A", "S", "Z", 9.0, 1.0, t2) in after
-    # A batch whose staged copy exists is finished from that copy on rerun.
     run(late, "2")
     assert _curated_rows(spark, f"{root}/t") == after
+    # A stop between staging and swapping: batch 3 is staged but never swapped.
+    # Its rerun must finish from the staged copy.
+    t3 = dt.datetime(2024, 4, 1)
+    later = _hist_rows(spark, [("h", dt.date(2024, 2, 1), "A", "S", "Z", 1.0, 2.0, t3)])
+    touched = spark.read.parquet(f"{root}/t").where("source_table = 'h' AND month = '2024-02'")
+    staged = hist.merge_partitions(touched.drop("month"), hist.with_month(later))
+    staged.write.partitionBy(*hist.CURATED_PARTITIONS).parquet(f"{root}/s/batch=3")
+    run(later, "3")
+    final = _curated_rows(spark, f"{root}/t")
+    assert len(final) == 3 and ("h", dt.date(2024, 2, 1), "A", "S", "Z", 1.0, 2.0, t3) in final
 
 
 def test_stream_restart_changes_nothing(spark, sf0001):

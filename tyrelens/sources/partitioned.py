@@ -6,8 +6,9 @@ writes the merged partitions to a staging folder named after the batch, and
 then replaces exactly those partitions from the staged copy with dynamic
 partition overwrite. The staged copy is complete before any partition is
 replaced, so a job stopped during the swap is finished by rerunning the same
-batch: it finds the staged copy and replaces the partitions again. Work per
-merge grows with the rows changed, not with the table.
+batch: it finds the staged copy and replaces the partitions again. After a
+successful swap the call removes the staged copy it made. Work per merge
+grows with the rows changed, not with the table.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ def upsert(
     ``incoming`` and the merge result carry the partition columns.
     """
     staged = f"{staging_root.rstrip('/')}/batch={batch_id}"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
+    made_here = not path_exists(spark, f"{staged}/_SUCCESS")
+    if made_here:
         keys = touched_partitions(incoming, partition_cols)
         current = None
         if path_exists(spark, table_root):
@@ -66,3 +68,13 @@ def upsert(
         .partitionBy(*partition_cols)
         .parquet(table_root)
     )
+    if made_here:
+        # The swap has committed; a replay of this batch recomputes the same
+        # merge from the table, so the staged copy made by this call can go.
+        _remove(spark, staged)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
