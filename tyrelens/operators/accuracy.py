@@ -132,6 +132,21 @@ def accuracy_by_week(forecasts: DataFrame, history: DataFrame, match: Sequence[s
     return weekly.where(F.col("_exists")).drop("_exists")
 
 
+def weekly_accuracy_against(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+    """``week, accuracy``: by-day weekly accuracy of forecast rows against exactly the history rows given.
+
+    Both sides are treated as one family, whatever their table names say,
+    so one run can be scored against any chosen history table.
+    """
+    pred = prediction_side(forecasts).withColumn("_hist", F.lit("given"))
+    act = actual_side(history).withColumn("_hist", F.lit("given"))
+    sums = error_sums(pred, act, BY_DAY)
+    weekly = sums.groupBy(week_start("date_key").alias("week")).agg(
+        F.max("_kept").alias("_exists"), _accuracy().alias("accuracy")
+    )
+    return weekly.where(F.col("_exists")).drop("_exists")
+
+
 def accuracy_by_run(forecasts: DataFrame, history: DataFrame, match: Sequence[str] = BY_KEY) -> DataFrame:
     """``source_table, pairs, accuracy`` over all scored pairs of each forecast table."""
     sums = error_sums(prediction_side(forecasts), actual_side(history), match)
