@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tyrelens.sources.sinks import _hadoop_fs
+from tyrelens.sources.sinks import hadoop_fs
 
 _PREFIX = "v="
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, path, jvm = _hadoop_fs(spark, root)
+    fs, path, jvm = hadoop_fs(spark, root)
     if not fs.exists(path):
         return []
     out = []
@@ -31,7 +31,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def _all_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, path, _ = _hadoop_fs(spark, root)
+    fs, path, _ = hadoop_fs(spark, root)
     if not fs.exists(path):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
