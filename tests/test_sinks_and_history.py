@@ -139,3 +139,14 @@ def test_run_feed_restart_adds_no_rows(spark, sf0001):
         stream = tables.stream_table(spark, sf0001, tables.FORECAST_ROWS)
         jobs.forecast_run_stream(stream, f"{root}/out", f"{root}/ck").awaitTermination()
     assert jobs.read_run_table(spark, f"{root}/out").count() == tables.forecast_rows(spark, sf0001).count()
+
+
+def test_run_ingest_reruns_and_increments(spark, sf0001):
+    from tyrelens.plans import streams
+    from tyrelens.sources import tables
+
+    target = tempfile.mkdtemp(prefix="ingest-") + "/runs"
+    n = tables.forecast_rows(spark, sf0001).count()
+    assert streams.forecast_run_ingest(spark, sf0001, target).count() == n
+    assert streams.forecast_run_ingest(spark, sf0001, target).count() == n
+    assert streams.forecast_run_ingest(spark, sf0001, target, only_new_runs=True).count() == n

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tyrelens.plans.history import read_curated
 from tyrelens.session import fresh_folder
-from tyrelens.sources import snapshots, tables
+from tyrelens.sources import sinks, snapshots, tables
 from tyrelens.streaming import jobs
 
 
@@ -62,15 +62,23 @@ def forecast_run_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_run_table(spark, out)
 
 
-def forecast_run_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def forecast_run_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None, only_new_runs: bool = False
+) -> DataFrame:
     """Consolidate every forecast table into one table partitioned by run date.
 
     Written with dynamic partition overwrite: each run date's partition is
     replaced as a whole when the job commits, so rerunning after a stop
-    gives the same rows, none twice and none lost.
+    gives the same rows, none twice and none lost. With ``only_new_runs``,
+    run dates already present in ``target`` are skipped (undated current
+    forecasts, stored under a null run date, are always rewritten), so a
+    weekly ingest reads and writes only the new run.
     """
     path = target or fresh_folder(spark, "forecast_runs")
     rows = jobs.forecast_runs_with_lineage(tables.forecast_rows(spark, data_dir))
+    if only_new_runs and sinks.path_exists(spark, path):
+        present = spark.read.parquet(path).select("run_date").where(F.col("run_date").isNotNull()).distinct()
+        rows = rows.join(present, "run_date", "left_anti")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
