@@ -103,7 +103,7 @@ def measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             overlaps, linked = [], []
             for own, other in zip(batch["own"], batch["other"]):
-                own, other = np.frombuffer(own.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
+                own, other = np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
                 both = len(np.intersect1d(own, other, assume_unique=True))
                 overlaps.append(both)
                 linked.append(100 * both >= 75 * (len(own) + len(other) - both))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 WINDOW = 1024
 # How byte-level BPE files split a text before merging: contractions, letters, digits, signs, white space.
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 1_000_000  # of up to 64 characters, per Python worker
+CACHED_WORDS = 400_000  # of up to 64 characters, per Python worker
 
 
 class WordEncoder:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tyrelens.llm.words import bounded, mix, shingle_sets, split_words
 
 RANGE_BYTES = 32 << 20  # text per hash range, about 5 million shingles
-LEAST_RANGES = 48
+LEAST_RANGES = 200
 
 
 def profile_documents(docs: DataFrame) -> DataFrame:
@@ -60,7 +60,10 @@ def profile_documents(docs: DataFrame) -> DataFrame:
         """Shared keys per document of each batch that has keys in one range."""
         if table["part"][0].as_py() < 0:
             return table
-        batches = [(row["batch"], np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["owners"], np.uint32)) for row in table.select(["batch", "keys", "owners"]).to_pylist()]
+        batches = [
+            (batch.as_py(), np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(owners.as_buffer(), np.uint32))
+            for batch, keys, owners in zip(table["batch"], table["keys"], table["owners"])
+        ]
         keys = np.concatenate([own for _, own, _ in batches])
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
@@ -77,7 +80,7 @@ def profile_documents(docs: DataFrame) -> DataFrame:
 
     def gather(table: pa.Table) -> pa.Table:
         """The documents of one batch with their counts from all ranges."""
-        counts = [np.frombuffer(own.as_py(), np.int64) for own in table["shared"]]
+        counts = [np.frombuffer(own.as_buffer(), np.int64) for own in table["shared"]]
         own = next(i for i, part in enumerate(table["part"].to_pylist()) if part < 0)
         total = counts[own].copy()
         for i, more in enumerate(counts):

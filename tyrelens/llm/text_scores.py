@@ -20,9 +20,9 @@ from tyrelens.llm.storage import checkpointed
 from tyrelens.llm.words import bounded, distinct_words, split_words
 
 # The trees are broadcast. If the corpus has more distinct contexts than this, they get less deep.
-MAX_GRAMS = 1_000_000
+MAX_GRAMS = 500_000
 RANGE_BYTES = 64 << 20  # text per hash range
-LEAST_RANGES = 48
+LEAST_RANGES = 200
 
 
 def learn_trees(docs: DataFrame, depth: int = DEPTH, max_grams: int = MAX_GRAMS) -> ContextTrees:
@@ -85,8 +85,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         """The total uses of each batch's words in one range; ``fresh`` adds up to the number of distinct used words."""
         if table["part"][0].as_py() < 0:
             return table
-        keys = [np.frombuffer(own.as_py(), np.uint64) for own in table["keys"]]
-        uses = [np.frombuffer(own.as_py(), np.int64) for own in table["uses"]]
+        keys = [np.frombuffer(own.as_buffer(), np.uint64) for own in table["keys"]]
+        uses = [np.frombuffer(own.as_buffer(), np.int64) for own in table["uses"]]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, np.concatenate(uses), len(distinct)).astype(np.int64)
         parts = np.split(totals[at], np.cumsum([len(own) for own in keys])[:-1])

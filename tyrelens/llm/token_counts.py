@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how the vocabulary writes a space
-CACHED_WORDS = 2_000_000  # of up to 64 characters, per Python worker
+CACHED_WORDS = 500_000  # of up to 64 characters, per Python worker
 
 
 class PairMerger:
