@@ -63,3 +63,11 @@ def test_batch_delete(spark):
         [("A", True, False), ("B", False, True), ("C", None, None), ("C", None, None)], "Token string, Supprimer boolean, Modifier boolean"
     )
     assert sorted(r["Token"] for r in ent.batch_delete(reg).collect()) == ["B", "C", "C"]
+
+
+def test_signs_in_tokens_are_literal(spark):
+    texts = spark.createDataFrame([(1, "see a* and B| or c?")], "doc_id long, body string")
+    aliases = spark.createDataFrame([("X_1", "a*"), ("X_2", "B|"), ("X_3", "C?")], "alias string, token string")
+    found = {(r["alias"], r["token"]) for r in ent.alias_matches(texts, aliases).collect()}
+    assert found == {("X_1", "a*"), ("X_2", "B|"), ("X_3", "c?")}
+    assert ent.alias_matches(texts, aliases.where("alias is null")).count() == 0

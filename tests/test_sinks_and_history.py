@@ -150,3 +150,30 @@ def test_run_ingest_reruns_and_increments(spark, sf0001):
     assert streams.forecast_run_ingest(spark, sf0001, target).count() == n
     assert streams.forecast_run_ingest(spark, sf0001, target).count() == n
     assert streams.forecast_run_ingest(spark, sf0001, target, only_new_runs=True).count() == n
+
+
+def test_reused_batch_id_merges_new_rows(spark):
+    from tyrelens.sources import partitioned
+
+    root = tempfile.mkdtemp(prefix="curated-")
+    t1 = dt.datetime(2024, 1, 2)
+    for size in ("Y", "Z"):
+        rows = _hist_rows(spark, [("h", dt.date(2024, 1, 1), "A", "S", size, 5.0, 1.0, t1)])
+        partitioned.upsert(spark, hist.with_month(rows), f"{root}/t", f"{root}/s", "0",
+                           hist.CURATED_PARTITIONS, hist.merge_partitions)
+    assert len(_curated_rows(spark, f"{root}/t")) == 2
+    assert partitioned.unfinished_swaps(spark, f"{root}/s") == []
+
+
+def test_late_table_of_a_known_run_date_is_ingested(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tyrelens.plans import streams
+    from tyrelens.sources import tables
+
+    base = tempfile.mkdtemp(prefix="ingest-")
+    rows = tables.forecast_rows(spark, sf0001)
+    dated = [r[0] for r in rows.select("source_table").distinct().collect() if r[0].endswith("_20240604")]
+    rows.where(F.col("source_table") != dated[0]).write.parquet(f"{base}/early/forecast_rows.parquet")
+    streams.forecast_run_ingest(spark, f"{base}/early", f"{base}/runs")
+    assert streams.forecast_run_ingest(spark, sf0001, f"{base}/runs", only_new_runs=True).count() == rows.count()

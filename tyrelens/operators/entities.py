@@ -31,9 +31,13 @@ CONTEXT_WINDOW = 40
 TOKENS_PER_PASS = 500
 
 
+# How patterns of literal tokens start.
+LITERAL = "(?iu)\\Q"
+
+
 def literal_pattern(token: str) -> str:
     """A Java regex matching ``token`` literally, ignoring (Unicode) case."""
-    return "(?iu)\\Q" + token.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+    return LITERAL + token.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
 def _check_pattern(pattern: str) -> None:
@@ -81,7 +85,8 @@ def find_matches(
     contexts in the next.
     """
     for p in patterns:
-        _check_pattern(p)
+        if not p.startswith(LITERAL):
+            _check_pattern(p)
     present = texts.where(F.col(text_col).isNotNull()).select(F.col(id_col), F.col(text_col).alias("_body"))
     out = None
     for first in range(0, len(patterns), TOKENS_PER_PASS):
@@ -99,6 +104,9 @@ def find_matches(
         )
         part = step.select(id_col, F.expr(f"inline(array({entries}))")).select(id_col, "pattern_index", F.inline("m"))
         out = part if out is None else out.unionByName(part)
+    if out is None:
+        nothing = "0 AS pattern_index", "0 AS pos", "_body AS token", "_body AS context"
+        return present.selectExpr(id_col, *nothing).where(F.lit(False))
     return out
 
 
@@ -128,9 +136,6 @@ def clean_aliases(aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-MAX_ALIAS_TOKENS = 100_000
-
-
 def alias_tokens(aliases: DataFrame) -> DataFrame:
     """Distinct ``(alias, token)`` pairs, tokens equal ignoring case counted once."""
     return aliases.groupBy("alias", F.lower("token").alias("_lower")).agg(F.min("token").alias("token"))
@@ -141,19 +146,14 @@ def alias_matches(texts: DataFrame, aliases: DataFrame, id_col: str = "doc_id",
 
     ``aliases`` holds cleaned ``alias, token`` rows. Each distinct token
     (ignoring case) is searched once; a body position found for two tokens of
-    one alias with the same text counts once. The alias-token pairs are
-    counted first; up to ``MAX_ALIAS_TOKENS`` of them are gathered on the
-    driver and broadcast, beyond that the request is refused rather than
-    building an oversized plan or broadcast.
+    one alias with the same text counts once. The requested tokens go into
+    the plan as patterns, in passes of ``TOKENS_PER_PASS``.
     """
     pairs = alias_tokens(aliases)
-    n = pairs.count()
-    if n > MAX_ALIAS_TOKENS:
-        raise ValueError(f"{n} alias tokens exceed the limit of {MAX_ALIAS_TOKENS}")
     tokens = sorted({r["_lower"] for r in pairs.select("_lower").collect()})
     found = find_matches(texts, [literal_pattern(t) for t in tokens], id_col, text_col)
     index = texts.sparkSession.createDataFrame(list(enumerate(tokens)), "pattern_index INT, _lower STRING")
-    tagged = found.join(F.broadcast(index), "pattern_index").join(F.broadcast(pairs.select("alias", "_lower")), "_lower")
+    tagged = found.join(index, "pattern_index").join(pairs.select("alias", "_lower"), "_lower")
     return tagged.select("alias", id_col, "pos", "token", "context").dropDuplicates(["alias", id_col, "pos", "token"])
 
 

@@ -108,7 +108,7 @@ def volatility_ranking(df: DataFrame, by: Sequence[str] = BY_TABLE) -> DataFrame
     by = list(by)
     keys = ["volatility_type", "volatility_status"]
     out = df.where(_not_null(*keys)).groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("count"))
-    return out.orderBy(*by, F.desc("count"), *keys)
+    return out.orderBy(F.desc("count"), *by, *keys)
 
 
 def risk_breakdown(df: DataFrame, by: Sequence[str] = BY_TABLE) -> DataFrame:
@@ -116,7 +116,7 @@ def risk_breakdown(df: DataFrame, by: Sequence[str] = BY_TABLE) -> DataFrame:
     by = list(by)
     keys = ["tyre_brand", "tyre_season_french", "risk_level"]
     out = df.where(_not_null(*keys)).groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("count"))
-    return out.orderBy(*by, F.desc("count"), *keys)
+    return out.orderBy(F.desc("count"), *by, *keys)
 
 
 def filter_facets(df: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tyrelens.operators import entities as ent
-from tyrelens.session import fresh_folder
+from tyrelens.plans.history import input_version
+from tyrelens.session import fresh_folder, job_folder
 from tyrelens.sources import tables
 
 
@@ -33,7 +34,10 @@ def entity_anonymisation(
     written once (so the search is not repeated and its lineage is cut), the
     entity store records with contexts are written, and the new rows are
     appended, stamped with ``edited_at``, to the stored registry under
-    ``registry_root``. Returns the rows appended.
+    ``registry_root`` (by default a folder of the checkpoint root). They form
+    the registry's partition for this version of the requests, so running the
+    same requests again replaces them instead of doubling them. Returns the
+    rows appended.
     """
     good, bad = ent.clean_aliases(tables.entity_aliases(spark, data_dir))
     out = output_dir or fresh_folder(spark, "entity_anonymisation")
@@ -42,8 +46,12 @@ def entity_anonymisation(
     matches = spark.read.parquet(f"{out}/matches")
     ent.entity_store(matches).write.parquet(f"{out}/entity_store")
     rows = ent.registry_rows(matches)
-    registry = registry_root or f"{out}/registry"
-    rows.withColumn("edited_at", F.current_timestamp()).write.mode("append").parquet(registry)
+    registry = registry_root or job_folder(spark, "entity_registry")
+    requests = input_version(spark, data_dir, tables.ENTITY_ALIASES)
+    (
+        rows.withColumns({"edited_at": F.current_timestamp(), "requests": F.lit(requests)})
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("requests").parquet(registry)
+    )
     return rows
 
 

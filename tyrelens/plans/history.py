@@ -12,14 +12,14 @@ from tyrelens.session import fresh_folder, job_folder
 from tyrelens.sources import partitioned, sinks, tables
 
 
-def _scoped(spark: SparkSession, data_dir: str) -> str:
-    """A stable folder name for state derived from one version of the history input.
+def input_version(spark: SparkSession, data_dir: str, table: str = tables.STOCK_HISTORY) -> str:
+    """A stable folder name for state derived from one version of a stored table.
 
     The name covers the input's path, size and modification time, so a
     replaced input starts a new curated table instead of merging into state
     built from other data.
     """
-    path = tables.table_path(data_dir, tables.STOCK_HISTORY)
+    path = tables.table_path(data_dir, table)
     fs, p, _ = sinks.hadoop_fs(spark, path)
     stamp = f"{path}|{fs.getContentSummary(p).getLength()}|{fs.getFileStatus(p).getModificationTime()}"
     return hashlib.sha1(stamp.encode()).hexdigest()[:16]
@@ -64,7 +64,7 @@ def history_upsert(
     replaced; the merge is idempotent, so rerunning a batch after a stop
     neither loses nor doubles rows.
     """
-    root = curated_root or job_folder(spark, "curated_history", _scoped(spark, data_dir))
+    root = curated_root or job_folder(spark, "curated_history", input_version(spark, data_dir))
     incoming = hist.with_month(tables.stock_history(spark, data_dir))
     batch = batch_id or uuid.uuid4().hex
     partitioned.upsert(

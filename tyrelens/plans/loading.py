@@ -158,13 +158,17 @@ def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("source_table", *[_as_date(rows, c).alias(c) for c in PREDICTION_DATE_COLUMNS])
 
 
+# What may follow a date in text.
+TIME_OF_DAY = r"[ T]\d\d:\d\d(:\d\d([.]\d+)?)?Z?$"
+
+
 def _as_date(df: DataFrame, column: str):
     kind = df.schema[column].dataType.typeName()
     if kind == "date":
         return F.col(column)
     if kind == "string":
         return F.when(F.col(column).isNull(), F.lit(None).cast("date")).otherwise(
-            F.to_date(F.substring(F.trim(F.col(column)), 1, 10), "yyyy-MM-dd")
+            F.to_date(F.regexp_replace(F.trim(F.col(column)), TIME_OF_DAY, ""), "yyyy-MM-dd")
         )
     return F.to_date(F.col(column))
 

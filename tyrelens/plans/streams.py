@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tyrelens.plans.history import read_curated
-from tyrelens.session import fresh_folder
+from tyrelens.plans.history import input_version, read_curated
+from tyrelens.session import job_folder
 from tyrelens.sources import sinks, snapshots, tables
 from tyrelens.streaming import jobs
 
 
-def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_folder(spark, name)
+def _folders(spark: SparkSession, data_dir: str, table: str, name: str) -> tuple[str, str]:
+    """Output and checkpoint folders that a restarted stream over the same input finds again."""
+    base = job_folder(spark, name, input_version(spark, data_dir, table))
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def history_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream stock history into the curated latest-value table; returns the final table."""
-    out, ck = _folders(spark, "history_stream_upsert")
+    out, ck = _folders(spark, data_dir, tables.STOCK_HISTORY, "history_stream_upsert")
     stream = tables.stream_table(spark, data_dir, tables.STOCK_HISTORY)
     jobs.history_upsert_stream(stream, out, ck).awaitTermination()
     return read_curated(spark, f"{out}/table")
@@ -26,7 +27,7 @@ def history_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream zero-stock days per table, product and week; returns the final table."""
-    out, ck = _folders(spark, "stockout_event_stream")
+    out, ck = _folders(spark, data_dir, tables.STOCK_HISTORY, "stockout_event_stream")
     stream = tables.stream_table(spark, data_dir, tables.STOCK_HISTORY)
     jobs.stockout_weeks_stream(stream, out, ck).awaitTermination()
     result = snapshots.read_latest(spark, out)
@@ -44,19 +45,18 @@ FROM stock_history WHERE Sum_stock_quantity = 0 GROUP BY 1, 2, 3, 4, 5
 
 def entity_search_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream texts through the e-mail search; returns all matches found."""
-    out, ck = _folders(spark, "entity_search_stream")
+    out, ck = _folders(spark, data_dir, tables.SEARCH_TEXTS, "entity_search_stream")
     stream = tables.stream_table(spark, data_dir, tables.SEARCH_TEXTS)
     jobs.entity_search_stream(stream, out, ck).awaitTermination()
     schema = "doc_id BIGINT, token STRING, nb_occurrences BIGINT, contextes ARRAY<STRING>"
-    try:
-        return spark.read.parquet(out).select("doc_id", "token", "nb_occurrences", "contextes")
-    except Exception:
+    if not sinks.path_exists(spark, out):  # no text has landed yet
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(out).select("doc_id", "token", "nb_occurrences", "contextes")
 
 
 def forecast_run_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream forecast rows into the run-partitioned table; returns the table."""
-    out, ck = _folders(spark, "forecast_run_stream")
+    out, ck = _folders(spark, data_dir, tables.FORECAST_ROWS, "forecast_run_stream")
     stream = tables.stream_table(spark, data_dir, tables.FORECAST_ROWS)
     jobs.forecast_run_stream(stream, out, ck).awaitTermination()
     return jobs.read_run_table(spark, out)
@@ -65,24 +65,25 @@ def forecast_run_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_run_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None, only_new_runs: bool = False
 ) -> DataFrame:
-    """Consolidate every forecast table into one table partitioned by run date.
+    """Consolidate every forecast table into one table partitioned by run date and source table.
 
-    Written with dynamic partition overwrite: each run date's partition is
-    replaced as a whole when the job commits, so rerunning after a stop
+    Written with dynamic partition overwrite: each forecast table's partition
+    is replaced as a whole when the job commits, so rerunning after a stop
     gives the same rows, none twice and none lost. With ``only_new_runs``,
-    run dates already present in ``target`` are skipped (undated current
-    forecasts, stored under a null run date, are always rewritten), so a
-    weekly ingest reads and writes only the new run.
+    dated tables already present in ``target`` are skipped (undated current
+    forecasts are always rewritten), so a weekly ingest reads and writes only
+    the new tables, also one that lands late for an older run date. By default
+    the target is a folder of the checkpoint root named after the input.
     """
-    path = target or fresh_folder(spark, "forecast_runs")
+    path = target or job_folder(spark, "forecast_runs", input_version(spark, data_dir, tables.FORECAST_ROWS))
     rows = jobs.forecast_runs_with_lineage(tables.forecast_rows(spark, data_dir))
     if only_new_runs and sinks.path_exists(spark, path):
-        present = spark.read.parquet(path).select("run_date").where(F.col("run_date").isNotNull()).distinct()
-        rows = rows.join(present, "run_date", "left_anti")
+        present = spark.read.parquet(path).where("run_date is not null").select("source_table").distinct()
+        rows = rows.join(present, "source_table", "left_anti")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
+        .partitionBy("run_date", "source_table")
         .parquet(path)
     )
     return jobs.read_run_table(spark, path)

@@ -5,24 +5,28 @@ month). A merge reads just the partitions the incoming rows fall into,
 writes the merged partitions to a staging folder named after the batch, and
 then replaces exactly those partitions from the staged copy with dynamic
 partition overwrite. The staged copy is complete before any partition is
-replaced, so a job stopped during the swap is finished by rerunning the same
-batch: it finds the staged copy and replaces the partitions again. After a
-successful swap the call removes the staged copy it made. Work per merge
-grows with the rows changed, not with the table.
+replaced, so the next merge can finish a swap that was stopped: it first
+replaces the partitions from any staged copy not yet marked as swapped, and
+then merges its own rows. After its swap a call removes the staged copy it
+made. Work per merge grows with the rows changed, not with the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tyrelens.sources.sinks import path_exists
+from tyrelens.sources.sinks import hadoop_fs, path_exists
 
 # Separator for the partition key used to prune partitions.
 _SEP = "\u0001"
 
+# Marks a staged copy, left by a stopped job, that a later one has put in place.
+SWAPPED = "_SWAPPED"
+
 
 def _partition_key(cols: Sequence[str]):
     return F.concat_ws(_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols])
@@ -50,28 +54,37 @@ def upsert(
     partitions (``current`` is None for a new table) and must be idempotent.
     ``incoming`` and the merge result carry the partition columns.
     """
-    staged = f"{staging_root.rstrip('/')}/batch={batch_id}"
-    made_here = not path_exists(spark, f"{staged}/_SUCCESS")
-    if made_here:
-        keys = touched_partitions(incoming, partition_cols)
-        current = None
-        if path_exists(spark, table_root):
-            reader = spark.read.schema(schema) if schema else spark.read
-            table = reader.parquet(table_root)
-            current = table.where(_partition_key(partition_cols).isin(keys))
-        merged = merge(current, incoming)
-        merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(staged)
-    fresh = spark.read.parquet(staged)
+    for stopped in unfinished_swaps(spark, staging_root):
+        _swap(spark, stopped, table_root, partition_cols)
+        fs, marker, _ = hadoop_fs(spark, f"{stopped}/{SWAPPED}")
+        fs.create(marker).close()
+    keys = touched_partitions(incoming, partition_cols)
+    current = None
+    if path_exists(spark, table_root):
+        reader = spark.read.schema(schema) if schema else spark.read
+        current = reader.parquet(table_root).where(_partition_key(partition_cols).isin(keys))
+    # A folder of its own for every call, so a batch id may be used again.
+    staged = f"{staging_root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex}"
+    merge(current, incoming).write.partitionBy(*partition_cols).parquet(staged)
+    _swap(spark, staged, table_root, partition_cols)
+    _remove(spark, staged)
+
+
+def unfinished_swaps(spark: SparkSession, staging_root: str) -> list[str]:
+    """Complete staged copies whose partitions may not have reached the table."""
+    fs, pattern, _ = hadoop_fs(spark, f"{staging_root.rstrip('/')}/*/_SUCCESS")
+    folders = [str(status.getPath().getParent()) for status in fs.globStatus(pattern) or []]
+    return [folder for folder in folders if not path_exists(spark, f"{folder}/{SWAPPED}")]
+
+
+def _swap(spark: SparkSession, staged: str, table_root: str, partition_cols: Sequence[str]) -> None:
+    """Replace exactly the partitions that the staged copy holds."""
     (
-        fresh.write.mode("overwrite")
+        spark.read.parquet(staged).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(table_root)
     )
-    if made_here:
-        # The swap has committed; a replay of this batch recomputes the same
-        # merge from the table, so the staged copy made by this call can go.
-        _remove(spark, staged)
 
 
 def _remove(spark: SparkSession, path: str) -> None:

@@ -14,10 +14,6 @@ from tyrelens.operators.runs import with_lineage
 from tyrelens.schema import DIMENSIONS, PREDICTION_COLUMNS
 from tyrelens.sources import partitioned, snapshots
 
-# How late a history row may arrive after its date and still be counted.
-LATENESS = "60 days"
-
-
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -29,9 +25,8 @@ def history_upsert_stream(stream: DataFrame, curated_root: str, checkpoint: str,
 
     The curated table (``<curated_root>/table``) is partitioned by source
     table and month; a batch reads and replaces only the partitions it
-    touches, staged under its batch id. A batch replayed after a stop finds
-    its staged copy and replaces the same partitions again, so nothing is
-    lost or doubled.
+    touches. A swap that was stopped is finished first, and merging a batch
+    again changes nothing, so no row is lost or doubled.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
