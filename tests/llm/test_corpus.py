@@ -194,15 +194,36 @@ def test_unigram_scores_and_token_counts(docs, texts):
 
 
 def test_context_trees_give_a_distribution():
-    grams = np.unique(np.random.default_rng(6).integers(0, 2**24, 500).astype(np.uint64))
-    trees = context_trees.ContextTrees(grams, np.arange(1, len(grams) + 1), 2)
-    for context in (int(grams[0]) >> 8, int(grams[-1]) >> 8, 77):
-        chances = 10 ** trees.log_chances(np.uint64(context << 8) | np.arange(256, dtype=np.uint64))
-        assert math.isclose(chances.sum(), 1, rel_tol=1e-6)
+    grams = np.unique(np.random.default_rng(6).integers(0, 2**32, 500).astype(np.uint64))
+    uses = np.arange(1, len(grams) + 1)
+    short, at = np.unique(grams & np.uint64(2**16 - 1), return_inverse=True)
+    shared = context_trees.ContextTrees(short, np.bincount(at, uses), range(2))
+    for trees in (context_trees.ContextTrees(grams, uses, range(4)), context_trees.ContextTrees(grams, uses, range(1, 4), shared)):
+        for context in (int(grams[0]) >> 8, int(grams[-1]) >> 8, 77):
+            chances = 10 ** trees.log_chances(np.uint64(context << 8) | np.arange(256, dtype=np.uint64))
+            assert math.isclose(chances.sum(), 1, rel_tol=1e-6)
     # Beta-binomial values of the estimator: a single bit has 1/2, two equal ones 3/8.
     assert np.allclose(np.exp(context_trees.log_estimate(np.array([1.0, 2.0]), np.array([0.0, 0.0]))), [1 / 2, 3 / 8])
 
 
+def test_text_scores_equal_one_set_of_trees(docs, texts):
+    """Distributed scores against trees built and asked in one process, byte by byte."""
+
+    def grams(text: str) -> list[int]:
+        coded = b"\n" * 5 + b"".join(word.encode() + b" " for word in words_of(text)) + b"\n"
+        return [int.from_bytes(coded[i - 5 : i + 1], "big") for i in range(5, len(coded))]
+
+    counts = Counter(g for i, text in texts.items() if i % 3 for g in grams(text))
+    shared = Counter()
+    for gram, uses in counts.items():
+        shared[gram % 2**24] += uses
+    columns = [(np.array(list(c), np.uint64), np.array(list(c.values()))) for c in (shared, counts)]
+    trees = context_trees.ContextTrees(*columns[1], range(2, 6), context_trees.ContextTrees(*columns[0], range(3)))
+    for row in text_scores.score_texts(docs, F.col("doc_id") % 3 != 0).collect():
+        own = trees.log_chances(np.array(grams(texts[row["doc_id"]]), np.uint64)).sum()
+        assert math.isclose(row["score"], own, rel_tol=1e-5)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -1,45 +1,44 @@
-"""Context-tree weighting over the bytes of words.
+"""Context-tree weighting over the bytes of texts.
 
 A byte is coded as eight binary decisions. Each decision has a tree of contexts,
-the bytes before it in its word, and every context in the tree keeps counts of
-both outcomes. Krichevsky-Trofimov estimates of all depths are mixed, each
-weighted by how well it describes the corpus.
+the bytes before it, and every context in the tree keeps counts of both outcomes.
+Krichevsky-Trofimov estimates of all depths are mixed, each weighted by how well
+it describes the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from tyrelens.llm.words import Types
+from tyrelens.llm.words import Words
 
 WORD_EDGE, TEXT_END = 32, 10  # neither byte occurs inside a word
-DEPTH = 6
+DEPTH = 5
 
 
-def byte_grams(words: Types, depth: int = DEPTH, step: int = 1 << 22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For every byte of the distinct words, the word's number, and the byte with ``depth`` bytes before it.
+def byte_grams(words: Words, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the texts with the ``depth`` bytes before it, and the ``len + 1`` offsets of the texts.
 
     The lowest byte of a gram is the byte itself, then come those before it,
-    nearest first. A word starts and ends with ``WORD_EDGE``; before it are zeros.
-    Comes in slices of ``step`` bytes.
+    nearest first. Each word is followed by one ``WORD_EDGE`` and each text by
+    ``TEXT_END``, which also stands for what precedes a text.
     """
     sizes = words.ends - words.starts
-    stops = np.cumsum(sizes + 1)
-    for low in range(0, int(stops[-1]) if len(stops) else 0, step):
-        at = np.arange(low, min(low + step, stops[-1]))
-        word = np.searchsorted(stops, at, side="right")
-        place = at - (stops[word] - sizes[word] - 1)
-        start, last = words.starts[word], len(words.data) - 1
-        grams = np.where(place < sizes[word], words.data[np.minimum(start + place, last)], WORD_EDGE).astype(np.uint64)
-        for back in range(1, depth + 1):
-            before = np.where(place >= back, words.data[start + np.maximum(place - back, 0)], np.where(place == back - 1, WORD_EDGE, 0))
-            grams |= before.astype(np.uint64) << np.uint64(8 * back)
-        yield word, grams
-
-
-END_GRAM = np.uint64(WORD_EDGE << 8 | TEXT_END)
+    stops = np.concatenate([[0], np.cumsum(sizes + 1)])
+    shift = np.repeat(words.starts - stops[:-1], sizes + 1)
+    codes = words.data[np.minimum(np.arange(stops[-1]) + shift, len(words.data) - 1)]
+    codes[stops[1:] - 1] = WORD_EDGE
+    ends = stops[words.first[1:]]
+    codes = np.insert(codes, ends, TEXT_END)
+    first = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+    grams = codes.astype(np.uint64)
+    for back in range(1, depth + 1):
+        before = np.full(len(codes), TEXT_END, np.uint8)
+        before[back:] = codes[:-back]
+        edge = (first[:-1, None] + np.arange(back)).ravel()
+        before[edge[edge < len(codes)]] = TEXT_END
+        grams |= before.astype(np.uint64) << np.uint64(8 * back)
+    return grams, first
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -63,26 +62,27 @@ def node_keys(grams: np.ndarray, depth: int, bit: int) -> np.ndarray:
 
 
 class ContextTrees:
-    """The chance of a one at every node, given that no deeper context was seen."""
+    """The chance of a one at every node whose context length is in ``depths``, given that no deeper context was seen.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int):
-        self.depth = depth
-        keys, chances = [np.zeros(0, np.uint64)], [np.zeros(0)]
-        for bit in range(8):
-            for own_keys, own_chances in self._grow(grams, counts.astype(float), bit):
-                keys.append(own_keys)
-                chances.append(own_chances)
-        keys = np.concatenate(keys)
-        order = np.argsort(keys)
-        self.keys, self.chances = keys[order], np.concatenate(chances)[order].astype(np.float32)
-
-    def _grow(self, grams: np.ndarray, counts: np.ndarray, bit: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    Trees that begin at a deeper level continue ``above``, which holds the levels before.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, depths: range, above: ContextTrees | None = None):
+        self.depths, self.above = depths, above
+        levels = [level for bit in range(8) for level in self._grow(grams, counts.astype(float), bit)] if len(grams) else []
+        none = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+        self.keys, self.sums, self.left = (np.concatenate(column) for column in zip(none, *levels))
+        order = np.argsort(self.keys)
+        self.keys, self.sums, self.left = self.keys[order], self.sums[order], self.left[order]
+
+    def _grow(self, grams: np.ndarray, counts: np.ndarray, bit: int) -> list[tuple[np.ndarray, ...]]:
+        """Each level's nodes, with the weighted estimates down to there and the weight left for deeper contexts."""
         one = (grams >> np.uint64(7 - bit)) & np.uint64(1) == 1
         levels = []
         # From the deepest contexts up: counts add, and a node mixes its own estimate with its children's.
         members, zeros, ones, deeper = grams, np.where(one, 0, counts), np.where(one, counts, 0), None
-        for depth in range(self.depth, -1, -1):
-            keys, first, parent = np.unique(node_keys(members, depth, bit), return_index=True, return_inverse=True)
+        for depth in reversed(self.depths):
+            keys, at, parent = np.unique(node_keys(members, depth, bit), return_index=True, return_inverse=True)
             zeros, ones = np.bincount(parent, zeros, len(keys)), np.bincount(parent, ones, len(keys))
             own = log_estimate(zeros, ones)
             if deeper is None:
@@ -91,31 +91,39 @@ class ContextTrees:
                 mixed = np.logaddexp(own, np.bincount(parent, deeper, len(keys))) - np.log(2)
                 stop = np.exp(own - np.log(2) - mixed)
             levels.append((keys, parent, stop, (ones + 0.5) / (zeros + ones + 1)))
-            members, deeper = members[first], mixed
+            members, deeper = members[at], mixed
         # Then down again: each depth adds its estimate by the weight that is left.
-        found, sums, left = [], np.zeros(1), np.ones(1)
-        above = np.zeros(len(levels[-1][0]), int)
+        found, sums, left = [], np.zeros(len(members)), np.ones(len(members))
+        if self.above:
+            at = np.searchsorted(self.above.keys, node_keys(members, self.depths[0] - 1, bit))
+            sums, left = self.above.sums[at], self.above.left[at]
+        above = np.arange(len(members))
         for keys, parent, stop, estimate in reversed(levels):
             sums = sums[above] + left[above] * stop * estimate
             left = left[above] * (1 - stop)
-            found.append((keys, sums + left / 2))
+            found.append((keys, sums, left))
             above = parent
         return found
 
+    def chances(self, grams: np.ndarray, bit: int) -> np.ndarray:
+        """The chance that ``bit`` of each gram's byte is one, from the deepest context seen."""
+        chance, open_ = np.full(len(grams), 0.5), np.arange(len(grams))
+        for depth in reversed(self.depths) if len(self.keys) else ():
+            keys = node_keys(grams[open_], depth, bit)
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            seen = self.keys[at] == keys
+            # What is left for contexts never seen counts as an even chance.
+            chance[open_[seen]] = self.sums[at[seen]] + self.left[at[seen]] / 2
+            open_ = open_[~seen]
+        if self.above and len(open_):
+            chance[open_] = self.above.chances(grams[open_], bit)
+        return chance
+
     def log_chances(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's byte after the bytes before it."""
         total = np.zeros(len(grams))
         for bit in range(8):
-            chance = np.full(len(grams), 0.5)
-            open_ = np.arange(len(grams) if len(self.keys) else 0)
-            for depth in range(self.depth, -1, -1):
-                keys = node_keys(grams[open_], depth, bit)
-                at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                seen = self.keys[at] == keys
-                chance[open_[seen]] = self.chances[at[seen]]
-                open_ = open_[~seen]
-                if not len(open_):
-                    break
+            chance = self.chances(grams, bit)
             one = (grams >> np.uint64(7 - bit)) & np.uint64(1) == 1
             total += np.log10(np.where(one, chance, 1 - chance))
         return total

@@ -1,8 +1,8 @@
 """Probability of texts under models of the corpus: context-tree weighting, and a unigram baseline.
 
-Word counts are exchanged by hash range: each batch of documents sends the counts of
-its distinct words, every range adds them up, and the totals travel back. So no
-process holds the whole vocabulary, and a frequent word costs one entry per batch.
+No process holds the whole model. Each batch of documents asks for what it needs, its
+distinct words and its distinct byte contexts: words go to ranges of their hash, contexts
+to groups of trees by their two nearest bytes. The answers travel back to the batch.
 """
 
 from __future__ import annotations
@@ -15,102 +15,135 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tyrelens.llm.context_trees import DEPTH, END_GRAM, ContextTrees, byte_grams
+from tyrelens.llm.context_trees import DEPTH, ContextTrees, byte_grams
 from tyrelens.llm.storage import checkpointed
 from tyrelens.llm.words import bounded, distinct_words, split_words
 
-# The trees are broadcast. If the corpus has more distinct contexts than this, they get less deep.
-MAX_GRAMS = 500_000
-RANGE_BYTES = 64 << 20  # text per hash range
+# Contexts of up to this many bytes head all trees and are broadcast: at most 256 ** 3 grams, whatever the corpus.
+SHARED_DEPTH = 2
+TREE_GROUPS = 200
+COPY_BYTES = 16 << 30  # text that one copy of the trees answers for
+RANGE_BYTES = 64 << 20  # text per range of word hashes
 LEAST_RANGES = 200
+HELD_GRAMS = 4_000_000
 
 
-def learn_trees(docs: DataFrame, depth: int = DEPTH, max_grams: int = MAX_GRAMS) -> ContextTrees:
-    """Context trees of all words in ``text``, and of the ends of texts."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """How often each ``gram``, a byte with the bytes before it, is used in ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in bounded(batches):
-            words = distinct_words(split_words(batch["text"]))
-            counts = np.bincount(words.types, minlength=len(words.hashes))
-            for word, grams in byte_grams(words, depth):
-                grams, at = np.unique(grams, return_inverse=True)
-                yield pa.RecordBatch.from_pydict({"gram": grams.view(np.int64), "uses": np.bincount(at, counts[word]).astype(np.int64)})
-            yield pa.RecordBatch.from_pydict({"gram": [int(END_GRAM)], "uses": [len(batch)]})
-
-    grams = docs.select("text").mapInArrow(count, "gram long, uses long")
-    grams = checkpointed(grams.groupBy("gram").agg(F.sum("uses").alias("uses")))
-    while grams.count() > max_grams and depth > 1:
-        depth -= 1
-        shorter = F.col("gram").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("gram")
-        grams = checkpointed(grams.groupBy(shorter).agg(F.sum("uses").alias("uses")))
-    table = grams.toArrow()
-    return ContextTrees(table["gram"].to_numpy().view(np.uint64), table["uses"].to_numpy(), depth)
+            held.append(np.unique(byte_grams(split_words(batch["text"]))[0], return_counts=True))
+            size += len(held[-1][0])
+            if size > HELD_GRAMS:
+                yield merged(held)
+                held, size = [], 0
+        if held:
+            yield merged(held)
+
+    def merged(held: list[tuple]) -> pa.RecordBatch:
+        grams, at = np.unique(np.concatenate([grams for grams, _ in held]), return_inverse=True)
+        uses = np.bincount(at, np.concatenate([uses for _, uses in held])).astype(np.int64)
+        return pa.RecordBatch.from_pydict({"gram": grams.view(np.int64), "uses": uses})
+
+    return docs.select("text").mapInArrow(count, "gram long, uses long").groupBy("gram").agg(F.sum("uses").alias("uses"))
+
+
+def shared_trees(grams: DataFrame) -> ContextTrees:
+    """The first levels of all trees."""
+    short = F.col("gram").bitwiseAND((1 << 8 * (SHARED_DEPTH + 1)) - 1).alias("gram")
+    table = grams.groupBy(short).agg(F.sum("uses").alias("uses")).toArrow()
+    return ContextTrees(table["gram"].to_numpy().view(np.uint64), table["uses"].to_numpy(), range(SHARED_DEPTH + 1))
+
+
+def tree_group(grams: np.ndarray) -> np.ndarray:
+    """The group of trees that a gram belongs to, by its two nearest context bytes."""
+    return ((grams >> np.uint64(8) & np.uint64(65535)) * np.uint64(40503) & np.uint64(65535)) * np.uint64(TREE_GROUPS) >> np.uint64(16)
+
+
+TREE_GROUP_SQL = f"((shiftright(gram, 8) & 65535) * 40503 & 65535) * {TREE_GROUPS} div 65536"
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """One row per document, scored by models of the documents for which ``training`` holds.
 
-    ``score`` is the log10 probability of the text under context-tree weighting,
-    ``base_score`` under unigram counts with 0.1 added. Both see lower-cased words and the
-    text's end, ``n_tokens`` in all, of which ``n_known`` occur among the
-    ``train_tokens``. Null and empty texts are an end alone. Other columns are ignored.
+    ``score`` is the log10 probability of the text under context-tree weighting and
+    ``bits_per_byte`` its code length; ``base_score`` is the log10 probability under
+    unigram counts with 0.1 added. Both see lower-cased words and the text's end,
+    ``n_tokens`` in all, of which ``n_known`` occur among the ``train_tokens``. Null
+    and empty texts are an end alone. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    held = docs.sparkSession.sparkContext.broadcast(learn_trees(docs.where("training")))
+    grams = checkpointed(count_grams(docs.where("training")))
+    held = docs.sparkSession.sparkContext.broadcast(shared_trees(grams))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(LEAST_RANGES, size // RANGE_BYTES)
+    ranges, copies = max(LEAST_RANGES, size // RANGE_BYTES), 1 + size // COPY_BYTES
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    fields = f"part long, batch long, ids array<{id_type}>, first binary, types binary, scores binary, keys binary, uses binary, fresh long, learned long"
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, task = held.value, TaskContext.get().partitionId() << 32
-        end = trees.log_chances(np.array([END_GRAM]))[0]
-        for number, batch in enumerate(bounded(batches), task):
-            words = distinct_words(split_words(batch["text"]))
-            chances = np.zeros(len(words.hashes))
-            for word, grams in byte_grams(words, trees.depth):
-                grams, at = np.unique(grams, return_inverse=True)
-                chances += np.bincount(word, trees.log_chances(grams)[at], len(chances))
-            texts = np.repeat(np.arange(len(batch)), np.diff(words.first))
-            scores = np.bincount(texts, chances[words.types], len(batch)) + end
-            learned = batch["training"].to_numpy(zero_copy_only=False)[texts]
+    fields = f"part long, batch long, ids array<{id_type}>, texts array<string>, keys binary, uses binary, fresh long, learned long"
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The batch itself under a negative part, then its words by range, then its grams by group of trees."""
+        for number, batch in enumerate(bounded(batches), TaskContext.get().partitionId() << 32):
+            split = split_words(batch["text"])
+            words = distinct_words(split)
+            learned = np.repeat(batch["training"].to_numpy(zero_copy_only=False), np.diff(words.first))
             uses = np.bincount(words.types, learned, len(words.hashes)).astype(np.int64)
             part = ((words.hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            rows = [(-1 - number % ranges, number, batch["doc_id"].to_pylist(), batch["text"].to_pylist(), b"", b"", 0, 0)]
             bounds = np.searchsorted(part, np.arange(ranges + 1))
-            rows = [(-1 - number % ranges, number, batch["doc_id"].to_pylist(), words.first.astype(np.int64), words.types.astype(np.uint32), scores, b"", b"", 0, int(learned.sum()))]
-            rows += [(i, number, [], b"", b"", b"", words.hashes[a:b], uses[a:b], 0, 0) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+            rows += [(i, number, [], [], words.hashes[a:b], uses[a:b], 0, 0) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+            own = np.unique(byte_grams(split)[0])
+            part = tree_group(own)
+            own, bounds = own[np.argsort(part, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(part.astype(int), minlength=TREE_GROUPS))])
+            first = ranges + number % copies
+            rows += [(first + i * copies, number, [], [], own[a:b], b"", 0, 0) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
             yield to_batch(rows, batch["doc_id"].type)
 
-    def total(table: pa.Table) -> pa.Table:
-        """The total uses of each batch's words in one range; ``fresh`` adds up to the number of distinct used words."""
-        if table["part"][0].as_py() < 0:
-            return table
-        keys = [np.frombuffer(own.as_buffer(), np.uint64) for own in table["keys"]]
-        uses = [np.frombuffer(own.as_buffer(), np.int64) for own in table["uses"]]
-        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(at, np.concatenate(uses), len(distinct)).astype(np.int64)
-        parts = np.split(totals[at], np.cumsum([len(own) for own in keys])[:-1])
-        fresh = [int((totals > 0).sum()), *[0] * (len(parts) - 1)]
-        rows = [(p, b, [], b"", b"", b"", b"", own, new, 0) for p, b, own, new in zip(table["part"].to_pylist(), table["batch"].to_pylist(), parts, fresh)]
-        return pa.Table.from_batches([to_batch(rows, table.schema.field("ids").type.value_type)])
+    def answer(asked: pa.Table, learned: pa.Table) -> pa.Table:
+        """Total uses of words, or log chances of grams, in place of ``uses``."""
+        if not len(asked) or asked["part"][0].as_py() < 0:
+            return asked
+        keys = [np.frombuffer(own.as_buffer(), np.uint64) for own in asked["keys"]]
+        if asked["part"][0].as_py() >= ranges:
+            grams = learned["gram"].to_numpy().view(np.uint64)
+            trees = ContextTrees(grams, learned["uses"].to_numpy(), range(SHARED_DEPTH, DEPTH + 1), held.value)
+            found, fresh, total = [trees.log_chances(own).astype(np.float32) for own in keys], 0, 0
+        else:
+            distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+            uses = np.concatenate([np.frombuffer(own.as_buffer(), np.int64) for own in asked["uses"]])
+            totals = np.bincount(at, uses, len(distinct)).astype(np.int64)
+            found = np.split(totals[at], np.cumsum([len(own) for own in keys])[:-1])
+            fresh, total = int((totals > 0).sum()), int(totals.sum())
+        # What is known of the whole range goes with its first row.
+        once = [1, *[0] * (len(keys) - 1)]
+        rows = [(p, b, [], [], b"", own, i * fresh, i * total) for p, b, own, i in zip(asked["part"].to_pylist(), asked["batch"].to_pylist(), found, once)]
+        return pa.Table.from_batches([to_batch(rows, asked.schema.field("ids").type.value_type)])
 
     def gather(table: pa.Table) -> pa.Table:
-        """One batch's documents. Its words are sorted by hash, so the ranges' answers follow one another."""
+        """One batch's documents with the answers, which follow one another in the order of the questions."""
         table = table.sort_by("part")
-        own = {name: table[name][0].as_py() for name in ("first", "types", "scores")}
-        first, types = np.frombuffer(own["first"], np.int64), np.frombuffer(own["types"], np.uint32)
-        uses = np.frombuffer(b"".join(table["uses"].to_pylist()[1:]), np.int64)
-        sizes = np.diff(first)
+        split = split_words(table["texts"][0].values)
+        words, sizes = distinct_words(split), np.diff(split.first)
+        parts, answers = table["part"].to_numpy(), table["uses"].to_pylist()
+        middle = int(np.searchsorted(parts, ranges))
+        uses = np.frombuffer(b"".join(answers[1:middle]), np.int64)
         texts = np.repeat(np.arange(len(sizes)), sizes)
-        logs = np.bincount(texts, np.log10(uses + 0.1)[types], len(sizes))
-        known = np.bincount(texts, (uses > 0)[types], len(sizes)).astype(np.int64)
-        # What is known of the whole batch goes with its first document.
+        logs = np.bincount(texts, np.log10(uses + 0.1)[words.types], len(sizes))
+        known = np.bincount(texts, (uses > 0)[words.types], len(sizes)).astype(np.int64)
+        grams, first = byte_grams(split)
+        grams, at = np.unique(grams, return_inverse=True)
+        chances = np.empty(len(grams))
+        chances[np.argsort(tree_group(grams), kind="stable")] = np.frombuffer(b"".join(answers[middle:]), np.float32)
+        score = np.add.reduceat(chances[at], first[:-1])
         fresh, learned = np.zeros((2, len(sizes)), np.int64)
         fresh[0], learned[0] = (sum(table[name].to_pylist()) for name in ("fresh", "learned"))
-        return pa.table({"doc_id": table["ids"][0].values, "words": sizes, "known": known, "logs": logs, "score": np.frombuffer(own["scores"]), "fresh": fresh, "learned": learned})
+        return pa.table({"doc_id": table["ids"][0].values, "words": sizes, "bytes": np.diff(first), "known": known, "logs": logs, "score": score, "fresh": fresh, "learned": learned})
 
-    rows = docs.mapInArrow(split, fields).groupBy("part").applyInArrow(total, fields)
-    rows = rows.groupBy("batch").applyInArrow(gather, f"doc_id {id_type}, words long, known long, logs double, score double, fresh long, learned long")
+    group = F.expr(f"explode(sequence({ranges} + {TREE_GROUP_SQL} * {copies}, {ranges} + {TREE_GROUP_SQL} * {copies} + {copies - 1}))")
+    trees = grams.select(group.alias("part"), "gram", "uses")
+    rows = docs.mapInArrow(ask, fields).groupBy("part").cogroup(trees.groupBy("part")).applyInArrow(answer, fields)
+    rows = rows.groupBy("batch").applyInArrow(gather, f"doc_id {id_type}, words long, bytes long, known long, logs double, score double, fresh long, learned long")
     rows = checkpointed(rows)
     # The end of a text is a token of its own, as frequent as texts are.
     ends = docs.where("training").count()
@@ -124,12 +157,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + float(np.log10(ends + 0.1)) - (F.col("words") + 1) * each).alias("base_score"),
         "score",
+        (F.col("score") / F.col("bytes") * -float(np.log2(10))).alias("bits_per_byte"),
     )
 
 
 def to_batch(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
-    names = ["part", "batch", "ids", "first", "types", "scores", "keys", "uses", "fresh", "learned"]
-    columns = list(zip(*rows))
-    binary = [pa.array([bytes(own) for own in column], pa.binary()) for column in columns[3:8]]
-    numbers = [pa.array(columns[i], pa.int64()) for i in (0, 1, 8, 9)]
-    return pa.RecordBatch.from_arrays([*numbers[:2], pa.array(columns[2], pa.list_(id_type)), *binary, *numbers[2:]], names)
+    part, batch, ids, texts, keys, uses, fresh, learned = zip(*rows)
+    binary = [pa.array([bytes(own) for own in column], pa.binary()) for column in (keys, uses)]
+    numbers = [pa.array(column, pa.int64()) for column in (part, batch, fresh, learned)]
+    columns = [*numbers[:2], pa.array(ids, pa.list_(id_type)), pa.array(texts, pa.list_(pa.string())), *binary, *numbers[2:]]
+    return pa.RecordBatch.from_arrays(columns, ["part", "batch", "ids", "texts", "keys", "uses", "fresh", "learned"])
