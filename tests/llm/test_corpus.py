@@ -221,7 +221,7 @@ def test_text_scores_equal_one_set_of_trees(docs, texts):
     trees = context_trees.ContextTrees(*columns[1], range(2, 6), context_trees.ContextTrees(*columns[0], range(3)))
     for row in text_scores.score_texts(docs, F.col("doc_id") % 3 != 0).collect():
         own = trees.log_chances(np.array(grams(texts[row["doc_id"]]), np.uint64)).sum()
-        assert math.isclose(row["score"], own, rel_tol=1e-5)
+        assert math.isclose(row["score"], own, rel_tol=1e-3)  # single chances travel with three digits
 
 
 def test_empty_tables(spark):

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,23 @@ LEAST_RANGES = 200
 HELD_GRAMS = 4_000_000
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """The array compressed, its numbers' bytes sorted by significance: neighbours differ in few of them."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def expand(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return planes.T.copy().view(kind).ravel()
+
+
+def squeeze_rows(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
     """How often each ``gram``, a byte with the bytes before it, is used in ``text``."""
 
@@ -80,7 +98,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges, copies = max(LEAST_RANGES, size // RANGE_BYTES), 1 + size // COPY_BYTES
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    fields = f"part long, batch long, ids array<{id_type}>, texts array<string>, keys binary, uses binary, fresh long, learned long"
+    fields = f"part long, batch long, docs binary, keys binary, uses binary, fresh long, learned long"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The batch itself under a negative part, then its words by range, then its grams by group of trees."""
@@ -90,55 +108,56 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             learned = np.repeat(batch["training"].to_numpy(zero_copy_only=False), np.diff(words.first))
             uses = np.bincount(words.types, learned, len(words.hashes)).astype(np.int64)
             part = ((words.hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-            rows = [(-1 - number % ranges, number, batch["doc_id"].to_pylist(), batch["text"].to_pylist(), b"", b"", 0, 0)]
+            rows = [(-1 - number % ranges, number, squeeze_rows(batch.select(["doc_id", "text"])), b"", b"", 0, 0)]
             bounds = np.searchsorted(part, np.arange(ranges + 1))
-            rows += [(i, number, [], [], words.hashes[a:b], uses[a:b], 0, 0) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+            rows += [(i, number, b"", squeeze(words.hashes[a:b]), squeeze(uses[a:b]), 0, 0) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
             own = np.unique(byte_grams(split)[0])
             part = tree_group(own)
             own, bounds = own[np.argsort(part, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(part.astype(int), minlength=TREE_GROUPS))])
             first = ranges + number % copies
-            rows += [(first + i * copies, number, [], [], own[a:b], b"", 0, 0) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-            yield to_batch(rows, batch["doc_id"].type)
+            rows += [(first + i * copies, number, b"", squeeze(own[a:b]), b"", 0, 0) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+            yield to_batch(rows)
 
     def answer(asked: pa.Table, learned: pa.Table) -> pa.Table:
         """Total uses of words, or log chances of grams, in place of ``uses``."""
         if not len(asked) or asked["part"][0].as_py() < 0:
             return asked
-        keys = [np.frombuffer(own.as_buffer(), np.uint64) for own in asked["keys"]]
+        keys = [expand(own, np.uint64) for own in asked["keys"].to_pylist()]
         if asked["part"][0].as_py() >= ranges:
             grams = learned["gram"].to_numpy().view(np.uint64)
             trees = ContextTrees(grams, learned["uses"].to_numpy(), range(SHARED_DEPTH, DEPTH + 1), held.value)
-            found, fresh, total = [trees.log_chances(own).astype(np.float32) for own in keys], 0, 0
+            found, fresh, total = [trees.log_chances(own).astype(np.float16) for own in keys], 0, 0
         else:
             distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-            uses = np.concatenate([np.frombuffer(own.as_buffer(), np.int64) for own in asked["uses"]])
+            uses = np.concatenate([expand(own, np.int64) for own in asked["uses"].to_pylist()])
             totals = np.bincount(at, uses, len(distinct)).astype(np.int64)
             found = np.split(totals[at], np.cumsum([len(own) for own in keys])[:-1])
             fresh, total = int((totals > 0).sum()), int(totals.sum())
         # What is known of the whole range goes with its first row.
         once = [1, *[0] * (len(keys) - 1)]
-        rows = [(p, b, [], [], b"", own, i * fresh, i * total) for p, b, own, i in zip(asked["part"].to_pylist(), asked["batch"].to_pylist(), found, once)]
-        return pa.Table.from_batches([to_batch(rows, asked.schema.field("ids").type.value_type)])
+        rows = [(p, b, b"", b"", squeeze(own), i * fresh, i * total) for p, b, own, i in zip(asked["part"].to_pylist(), asked["batch"].to_pylist(), found, once)]
+        return pa.Table.from_batches([to_batch(rows)])
 
     def gather(table: pa.Table) -> pa.Table:
         """One batch's documents with the answers, which follow one another in the order of the questions."""
         table = table.sort_by("part")
-        split = split_words(table["texts"][0].values)
+        docs = pa.ipc.open_stream(table["docs"][0].as_buffer()).read_all()
+        split = split_words(docs["text"])
         words, sizes = distinct_words(split), np.diff(split.first)
         parts, answers = table["part"].to_numpy(), table["uses"].to_pylist()
         middle = int(np.searchsorted(parts, ranges))
-        uses = np.frombuffer(b"".join(answers[1:middle]), np.int64)
+        uses = np.concatenate([np.zeros(0, np.int64), *[expand(own, np.int64) for own in answers[1:middle]]])
         texts = np.repeat(np.arange(len(sizes)), sizes)
         logs = np.bincount(texts, np.log10(uses + 0.1)[words.types], len(sizes))
         known = np.bincount(texts, (uses > 0)[words.types], len(sizes)).astype(np.int64)
         grams, first = byte_grams(split)
         grams, at = np.unique(grams, return_inverse=True)
         chances = np.empty(len(grams))
-        chances[np.argsort(tree_group(grams), kind="stable")] = np.frombuffer(b"".join(answers[middle:]), np.float32)
+        chances[np.argsort(tree_group(grams), kind="stable")] = np.concatenate([expand(own, np.float16) for own in answers[middle:]])
         score = np.add.reduceat(chances[at], first[:-1])
         fresh, learned = np.zeros((2, len(sizes)), np.int64)
         fresh[0], learned[0] = (sum(table[name].to_pylist()) for name in ("fresh", "learned"))
-        return pa.table({"doc_id": table["ids"][0].values, "words": sizes, "bytes": np.diff(first), "known": known, "logs": logs, "score": score, "fresh": fresh, "learned": learned})
+        return pa.table({"doc_id": docs["doc_id"], "words": sizes, "bytes": np.diff(first), "known": known, "logs": logs, "score": score, "fresh": fresh, "learned": learned})
 
     group = F.expr(f"explode(sequence({ranges} + {TREE_GROUP_SQL} * {copies}, {ranges} + {TREE_GROUP_SQL} * {copies} + {copies - 1}))")
     trees = grams.select(group.alias("part"), "gram", "uses")
@@ -161,9 +180,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
 
 
-def to_batch(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
-    part, batch, ids, texts, keys, uses, fresh, learned = zip(*rows)
-    binary = [pa.array([bytes(own) for own in column], pa.binary()) for column in (keys, uses)]
-    numbers = [pa.array(column, pa.int64()) for column in (part, batch, fresh, learned)]
-    columns = [*numbers[:2], pa.array(ids, pa.list_(id_type)), pa.array(texts, pa.list_(pa.string())), *binary, *numbers[2:]]
-    return pa.RecordBatch.from_arrays(columns, ["part", "batch", "ids", "texts", "keys", "uses", "fresh", "learned"])
+def to_batch(rows: list[tuple]) -> pa.RecordBatch:
+    names = ["part", "batch", "docs", "keys", "uses", "fresh", "learned"]
+    return pa.RecordBatch.from_arrays([pa.array(column, pa.binary() if name in ("docs", "keys", "uses") else pa.int64()) for name, column in zip(names, zip(*rows))], names)
