@@ -17,6 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from tyrelens.llm.words import bounded, shingle_sets, split_words
 SIZE_SHARE, OVERLAP_SHARE = 0.75, 3 / 7
 BROADCAST_IDS = 1_000_000
 RARITY_SLOTS = 1 << 20
+BUNDLED_TASKS = 1_000
 
 
 def shingle_table(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -57,16 +60,21 @@ def count_slots(sets: DataFrame) -> np.ndarray:
         for batch in batches:
             for own in batch["shingles"]:
                 np.add.at(total, np.frombuffer(own.as_py(), np.uint64) >> np.uint64(44), 1)
-        pieces = [piece.tobytes() for piece in np.split(total, parts)]
-        yield pa.RecordBatch.from_pydict({"part": list(range(parts)), "counts": pieces})
+        pieces = [zstandard.compress(piece.tobytes(), 1) for piece in np.split(total, parts)]
+        bundle = TaskContext.get().partitionId() // BUNDLED_TASKS
+        yield pa.RecordBatch.from_pydict({"part": list(range(parts)), "bundle": [bundle] * parts, "counts": pieces})
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(own.as_py(), np.int64) for own in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": [total.tobytes()]})
-
-    counted = sets.select("shingles").mapInArrow(count, "part long, counts binary")
-    rows = counted.groupBy("part").applyInArrow(add, "part long, counts binary").orderBy("part").collect()
-    return np.concatenate([np.frombuffer(row["counts"], np.int64) for row in rows]) if rows else np.zeros(RARITY_SLOTS, np.int64)
+        total = np.zeros(RARITY_SLOTS // parts, np.int64)
+        for own in table["counts"]:
+            total += np.frombuffer(zstandard.decompress(own.as_py()), np.int64)
+        return pa.table({"part": table["part"][:1], "bundle": table["bundle"][:1], "counts": [zstandard.compress(total.tobytes(), 1)]})
+
+    # Added up in two steps, so that no group grows with the number of tasks.
+    fields = "part long, bundle long, counts binary"
+    counted = sets.select("shingles").mapInArrow(count, fields).groupBy("part", "bundle").applyInArrow(add, fields)
+    rows = counted.groupBy("part").applyInArrow(add, fields).orderBy("part").collect()
+    return np.concatenate([np.frombuffer(zstandard.decompress(bytes(row["counts"])), np.int64) for row in rows]) if rows else np.zeros(RARITY_SLOTS, np.int64)
 
 
 def index_sets(sets: DataFrame) -> DataFrame:
