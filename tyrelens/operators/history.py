@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tyrelens.functions.dates import utc_day_start_seconds
 from tyrelens.functions.values import nan_to_null
@@ -127,3 +128,23 @@ def quarantine(history: DataFrame) -> DataFrame:
         nan_to_null("Sum_stock_quantity").isNull(), F.lit("missing_quantity")
     )
     return history.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def series_gaps(history: DataFrame) -> DataFrame:
+    """Missing and silent days of each product series of each history table, to flag feeds that stopped.
+
+    A day with any row counts as present; rows without a day are ignored.
+    ``silent_days`` reaches to the latest day of all tables.
+    """
+    series = ["source_table", *DIMENSIONS]
+    days = history.select(*series, "date_key").where("date_key is not null").distinct()
+    before = F.lag("date_key").over(Window.partitionBy(*series).orderBy("date_key"))
+    gaps = days.withColumn("gap", F.coalesce(F.date_diff("date_key", before) - 1, F.lit(0)).cast("long"))
+    found = gaps.groupBy(*series).agg(
+        F.min("date_key").alias("first_day"),
+        F.max("date_key").alias("last_day"),
+        F.sum("gap").alias("missing_days"),
+        F.max("gap").alias("longest_gap"),
+    )
+    latest = history.agg(F.max("date_key").alias("latest"))
+    return found.join(F.broadcast(latest)).withColumn("silent_days", F.date_diff("latest", "last_day").cast("long")).drop("latest")

@@ -90,3 +90,19 @@ SELECT source_table, date_key, tyre_brand, tyre_season_french, tyre_fullsize, q
        pr AS Avg_supplier_price_eur, ingested_at
 FROM r WHERE rn = 1
 """
+
+
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days missing from every product series of every history table, and how long it has been silent."""
+    return hist.series_gaps(tables.stock_history(spark, data_dir))
+
+
+SERIES_GAPS_SQL = """
+WITH s AS (SELECT source_table, tyre_brand, tyre_season_french, tyre_fullsize, list_sort(list(DISTINCT CAST(date_key AS DATE))) AS days
+           FROM stock_history WHERE date_key IS NOT NULL GROUP BY ALL)
+SELECT source_table, tyre_brand, tyre_season_french, tyre_fullsize, days[1] AS first_day, days[-1] AS last_day,
+       CAST(days[-1] - days[1] + 1 - len(days) AS BIGINT) AS missing_days,
+       CAST(coalesce(list_max([days[i + 1] - days[i] - 1 FOR i IN range(1, len(days))]), 0) AS BIGINT) AS longest_gap,
+       CAST((SELECT max(CAST(date_key AS DATE)) FROM stock_history) - days[-1] AS BIGINT) AS silent_days
+FROM s
+"""
