@@ -129,9 +129,8 @@ def choose_leaders(index: DataFrame) -> DataFrame:
     return shared.where("a <> b").groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def mixed_lists(index: DataFrame, links: DataFrame) -> DataFrame:
+def mixed_lists(index: DataFrame, roots: DataFrame) -> DataFrame:
     """Index entries of lists that span components, with ``root`` and whether it is the list's ``main`` one."""
-    roots = connect(links)
     sizes = roots.groupBy("root").agg(F.count("*").alias("members"))
     roots = checkpointed(roots.join(sizes, "root").select(F.col("node").alias("set_id"), "root", "members"))
     entries = index.join(roots, "set_id", "left").withColumns({"root": F.coalesce("root", "set_id"), "members": F.coalesce("members", F.lit(1))})
@@ -174,14 +173,15 @@ def remaining_partners(entries: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect all sets which chains of links connect."""
+    """The smallest ``root`` that chains of links reach from each ``node``, for all sets that have a link."""
     index = checkpointed(index_sets(sets))
     answers = measure(choose_leaders(index), sets)
-    links = answers.where("linked").select("a", "b")
+    roots = connect(answers.where("linked"))
     for more in (sample_partners, lambda entries: remaining_partners(entries, answers)):
-        entries = mixed_lists(index, links)
-        links = links.unionAll(measure(more(entries), sets).where("linked").select("a", "b"))
-    return links
+        found = measure(more(mixed_lists(index, roots)), sets).where("linked").select("a", "b")
+        # The components so far stand for their links.
+        roots = connect(roots.toDF("a", "b").unionAll(found))
+    return roots
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -204,7 +204,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = checkpointed(classes)
     # Whoever has a near-duplicate shares three quarters of its shingles with others.
     chosen = classes.where("4 * n_shared >= 3 * n_shingles").select(F.col("set_id").alias("doc_id"))
-    roots = connect(link_sets(checkpointed(shingle_table(docs, chosen))))
+    roots = link_sets(checkpointed(shingle_table(docs, chosen)))
     classes = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     classes = classes.select("n_shingles", "digest", F.coalesce("root", "set_id").alias("component_id"))
     joined = profiles.join(classes, ["n_shingles", "digest"], "left")
