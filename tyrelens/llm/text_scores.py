@@ -126,7 +126,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         if asked["part"][0].as_py() >= ranges:
             grams = learned["gram"].to_numpy().view(np.uint64)
             trees = ContextTrees(grams, learned["uses"].to_numpy(), range(SHARED_DEPTH, DEPTH + 1), held.value)
-            found, fresh, total = [trees.log_chances(own).astype(np.float16) for own in keys], 0, 0
+            found, fresh, total = [trees.log_chances(own).astype(np.float32) for own in keys], 0, 0
         else:
             distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
             uses = np.concatenate([expand(own, np.int64) for own in asked["uses"].to_pylist()])
@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         grams, first = byte_grams(split)
         grams, at = np.unique(grams, return_inverse=True)
         chances = np.empty(len(grams))
-        chances[np.argsort(tree_group(grams), kind="stable")] = np.concatenate([expand(own, np.float16) for own in answers[middle:]])
+        chances[np.argsort(tree_group(grams), kind="stable")] = np.concatenate([expand(own, np.float32) for own in answers[middle:]])
         score = np.add.reduceat(chances[at], first[:-1])
         fresh, learned = np.zeros((2, len(sizes)), np.int64)
         fresh[0], learned[0] = (sum(table[name].to_pylist()) for name in ("fresh", "learned"))
