@@ -182,6 +182,25 @@ def test_insults_raise_the_toxicity(spark):
         assert row["score"] > 0.8 if row["doc_id"] % 5 == 0 else row["score"] < 0.1
 
 
+def test_evidence_compares_all_terms(spark):
+    """Nearest examples over every word; frequencies come from unlabelled documents too."""
+    words = {i: Counter(text.lower().split()) for i, text in enumerate(made_up(8, 120))}
+    docs = spark.createDataFrame([(i, " ".join(own.elements())) for i, own in words.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    uses = Counter(word for own in words.values() for word in own)
+    known = {word for i in range(60) for word in words[i]}
+    shares = {w: np.nan_to_num(np.corrcoef([w in words[i] for i in range(60)], [i % 2 for i in range(60)])[0, 1] ** 2) + 1e-6 for w in known}
+    vectors = {i: {w: (1 + math.log(n)) * math.log1p(len(words) / uses[w]) * shares[w] for w, n in own.items() if w in known} for i, own in words.items()}
+
+    def cosine(a: dict, b: dict) -> float:
+        return sum(a[w] * b.get(w, 0) for w in a) / math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+
+    for row in toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect():
+        distinct = {tuple(sorted(vectors[i].items())): cosine(vectors[row["doc_id"]], vectors[i]) for i in range(60)} if vectors[row["doc_id"]] else {}
+        expected = sorted((c for c in distinct.values() if c > 0), reverse=True)[:3]
+        assert np.allclose([e["cosine"] for e in row["evidence"]], expected)
+
+
 def test_unigram_scores_and_token_counts(docs, texts):
     found = {r["doc_id"]: r for r in text_scores.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
     tokens = {i: [*words_of(t), None] for i, t in texts.items()}

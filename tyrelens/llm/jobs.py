@@ -60,7 +60,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three of four folds."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     held_out = fold(4) == 2
-    index = toxicity.learn_toxicity(docs.where(~held_out), labels)
+    index = toxicity.learn_toxicity(docs, labels.where(~held_out))
     scored = toxicity.score_toxicity(docs, index)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")

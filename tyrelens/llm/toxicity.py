@@ -1,8 +1,10 @@
 """Toxicity of texts from their nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. Examples lie in an
-inverted index by blocks; each block stores the largest weight of every term, which
-bounds its similarities, so blocks that cannot hold a nearer example are skipped.
+Texts are compared by the exact cosine of their TF-IDF vectors over all terms of the
+examples. A term weighs more the more its presence tells the labels apart; else topics
+would decide which examples are near. An inverted index adds up what the rarer terms contribute. The lengths of
+both vectors' remaining part bound the rest, which is computed only for examples that
+can still be among the nearest.
 """
 
 from __future__ import annotations
@@ -19,9 +21,8 @@ from tyrelens.llm.words import SIGNS, bounded, split_words
 # The index is fitted on at most about this many labelled documents, chosen by a hash of their id.
 EXAMPLES = 20_000
 NEIGHBOURS = 25
-TERMS = 2_048  # those whose presence differs most between the labels
-LEAST_CHI_SQUARE = 24.0  # a chance of about one in a million per term
-BLOCK = 64
+LEAST_SHARE = 1e-6  # keeps terms in the vectors that tell nothing about the label
+FREQUENT = 128  # terms in most examples, whose weights are kept as a matrix
 
 
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,18 +35,34 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows[new], terms[new], np.diff(np.concatenate([new, [len(rows)]]))
 
 
+def label_shares(places: np.ndarray, toxic: np.ndarray, terms: int, size: int, positive: int) -> np.ndarray:
+    """The squared correlation of each term's presence with the label; ``toxic`` is that of each entry's text."""
+    texts, both = np.bincount(places, minlength=terms).astype(float), np.bincount(places, toxic, terms)
+    spread = texts * (size - texts) * positive * (size - positive)
+    return (both * size - texts * positive) ** 2 / np.where(spread > 0, spread, np.inf)
+
+
+def find_terms(known: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the sorted ``known`` of those ``terms`` that it holds, and which these are."""
+    at = np.searchsorted(known, terms)
+    held = at < len(known)
+    held[held] = known[at[held]] == terms[held]
+    return at[held], held
+
+
 class ExampleIndex:
-    """Distinct example vectors with their votes, in blocks of ``BLOCK``."""
+    """Distinct example vectors with their votes; ``importance`` is each term's factor."""
 
-    def __init__(self, terms: np.ndarray, rarity: np.ndarray, examples: list[tuple]):
+    def __init__(self, terms: np.ndarray, importance: np.ndarray, examples: list[tuple]):
         """``examples`` holds (id, toxic, term places, term counts)."""
-        self.terms, self.rarity = terms, rarity
+        self.terms, self.importance = terms, importance
         votes: dict[tuple, list] = {}
         for example, toxic, places, counts in sorted(examples, key=lambda row: str(row[0])):
-            vote = votes.setdefault((tuple(places), tuple(counts)), [example, 0, 0])
+            key = np.asarray(places, np.int32).tobytes(), np.asarray(counts, np.int32).tobytes()
+            vote = votes.setdefault(key, [example, 0, 0])
             vote[1] += toxic
             vote[2] += 1
-        plain = votes.pop(((), ()), [None, 0, 0])
+        plain = votes.pop((b"", b""), [None, 0, 0])
         toxic, total = (sum(vote[i] for vote in [plain, *votes.values()]) for i in (1, 2))
         self.rate = toxic / total if total else 0.0
         # Texts without any of the terms are scored as the examples without any.
@@ -54,41 +71,48 @@ class ExampleIndex:
         self.ids = [votes[key][0] for key in keys]
         self.toxic = np.array([votes[key][1] for key in keys], float)
         self.total = np.array([votes[key][2] for key in keys], float)
-        blocks = -(-len(keys) // BLOCK)
-        self.postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
-        self.most = np.zeros((len(terms), blocks), np.float32)
-        for block in range(blocks):
-            lists: dict[int, list] = {}
-            for slot, (places, counts) in enumerate(keys[block * BLOCK : (block + 1) * BLOCK]):
-                for place, weight in zip(places, self.weigh(np.array(places), np.array(counts))):
-                    lists.setdefault(place, []).append((slot, weight))
-            self.postings.append({p: (np.array([s for s, _ in v]), np.array([w for _, w in v])) for p, v in lists.items()})
-            for place, (_, weights) in self.postings[-1].items():
-                self.most[place, block] = np.nextafter(np.float32(weights.max()), np.float32(2))
+        places, counts = (np.frombuffer(b"".join(key[i] for key in keys), np.int32) for i in (0, 1))
+        owners = np.repeat(np.arange(len(keys), dtype=np.int32), [len(key[0]) // 4 for key in keys])
+        weights = (1 + np.log(counts)) * importance[places]
+        weights /= np.sqrt(np.bincount(owners, weights**2, len(keys)))[owners]
+        frequent = np.argsort(-np.bincount(places, minlength=len(terms)), kind="stable")[:FREQUENT]
+        self.column = np.full(len(terms), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        columns = self.column[places]
+        self.matrix = np.zeros((len(keys), len(frequent)))
+        self.matrix[owners[columns >= 0], columns[columns >= 0]] = weights[columns >= 0]
+        self.lengths = np.sqrt((self.matrix**2).sum(axis=1))
+        # The other terms' lists follow one another; that of term t starts at first[t].
+        listed = np.flatnonzero(columns < 0)
+        listed = listed[np.argsort(places[listed], kind="stable")]
+        self.owners, self.weights = owners[listed], weights[listed]
+        self.first = np.searchsorted(places[listed], np.arange(len(terms) + 1))
 
     def weigh(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.rarity[places]
+        weights = (1 + np.log(counts)) * self.importance[places]
         return weights / np.sqrt((weights**2).sum())
 
     def nearest(self, places: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``size`` most similar vectors and their cosines; ties go to the first in the index."""
         weights = self.weigh(places, counts)
-        bounds = weights @ self.most[places]
-        found, cosines = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(found) >= size and bounds[block] < cosines[-1]:
-                break
-            own = np.zeros(BLOCK)
-            for place, weight in zip(places.tolist(), weights.tolist()):
-                if place in self.postings[block]:
-                    slots, values = self.postings[block][place]
-                    own[slots] += weight * values
-            slots = np.flatnonzero(own)
-            found = np.concatenate([found, block * BLOCK + slots])
-            cosines = np.concatenate([cosines, own[slots]])
-            order = np.lexsort((found, -np.round(cosines, 12)))[:size]
-            found, cosines = found[order], cosines[order]
-        return found, cosines
+        columns = self.column[places]
+        rest = np.zeros(self.matrix.shape[1])
+        rest[columns[columns >= 0]] = weights[columns >= 0]
+        places, weights = places[columns < 0], weights[columns < 0]
+        starts = self.first[places]
+        sizes = self.first[places + 1] - starts
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        sums = np.bincount(self.owners[at], self.weights[at] * np.repeat(weights, sizes), len(self.ids))
+        found = np.arange(len(sums))
+        if len(sums) > size:
+            bounds = sums + np.sqrt(rest @ rest) * self.lengths
+            best = np.argpartition(-bounds, size)[:size]
+            least = (sums[best] + self.matrix[best] @ rest).min()
+            found = np.flatnonzero(bounds >= least - 1e-9)
+        cosines = sums[found] + self.matrix[found] @ rest
+        found, cosines = found[cosines > 0], cosines[cosines > 0]
+        order = np.lexsort((found, -np.round(cosines, 12)))[:size]
+        return found[order], cosines[order]
 
     def score(self, places: np.ndarray, counts: np.ndarray, size: int) -> tuple[float, list[dict]]:
         """Share of toxic votes, weighted by cosine, and the examples behind it."""
@@ -105,52 +129,55 @@ class ExampleIndex:
     def places(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's terms that the index knows, as places in ``terms``, with their counts."""
         rows, terms, counts = term_counts(texts)
-        at = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        rows, at, counts = rows[known], at[known], counts[known]
+        at, known = find_terms(self.terms, terms)
+        rows, counts = rows[known], counts[known]
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             yield at[low:high], counts[low:high]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = EXAMPLES) -> ExampleIndex:
-    """Index labelled documents (``labels``: ``doc_id``, ``toxic`` 0 or 1). Null labels are left out."""
+    """Index labelled documents (``labels``: ``doc_id``, ``toxic`` 0 or 1). Null labels are left out.
+
+    How rare a term is comes from all of ``docs``, labelled or not.
+    """
     labels = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")).where("toxic is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
     total = labels.count()
     if total > rows:
         labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(rows / total * (1 << 30)))
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            texts_of, terms, _ = term_counts(batch["text"])
-            toxic = batch["toxic"].to_numpy()[texts_of]
-            found, at = np.unique(terms, return_inverse=True)
-            sums = np.bincount(at, toxic).astype(int), np.bincount(at)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(sums[0]), pa.array(sums[1])], ["term", "toxic", "texts"])
-
-    size, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = labelled.mapInArrow(count, "term long, toxic long, texts long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    # Chi-square of the two-by-two table: term present or not, toxic or not.
-    gap = f"pow(cast(toxic as double) * {size} - cast(texts as double) * {toxic}, 2) * {size}"
-    counts = counts.withColumn("chi", F.expr(f"try_divide({gap}, cast(texts as double) * ({size} - texts) * {toxic} * ({size} - {toxic}))"))
-    best = counts.where(f"chi >= {LEAST_CHI_SQUARE}").orderBy(F.desc("chi"), "term").limit(TERMS).toArrow()
-    terms = best["term"].to_numpy().view(np.uint64)
-    order = np.argsort(terms)
-    index = ExampleIndex(terms[order], np.log1p(size / best["texts"].to_numpy()[order]), [])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            places = list(index.places(batch["text"]))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["toxic"], pa.array([p for p, _ in places], pa.list_(pa.int64())), pa.array([c for _, c in places], pa.list_(pa.int64()))],
-                ["doc_id", "toxic", "places", "counts"],
-            )
+            texts_of, terms, counts = term_counts(batch["text"])
+            first = np.searchsorted(texts_of, np.arange(len(batch) + 1))
+            lists = [[own[a:b].tobytes() for a, b in zip(first, first[1:])] for own in (terms, counts.astype(np.int32))]
+            columns = [batch["doc_id"], batch["toxic"], *[pa.array(own, pa.binary()) for own in lists]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "terms", "counts"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    examples = labelled.mapInArrow(place, f"doc_id {id_type}, toxic long, places array<long>, counts array<long>")
-    return ExampleIndex(index.terms, index.rarity, [tuple(row) for row in examples.collect()])
+    examples = labelled.mapInArrow(list_terms, f"doc_id {id_type}, toxic long, terms binary, counts binary").toArrow()
+    ids, toxic, lists, counts = (column.to_pylist() for column in examples.columns)
+    terms, places = np.unique(np.frombuffer(b"".join(lists), np.uint64), return_inverse=True)
+    shares = label_shares(places, np.repeat(toxic, [len(own) // 8 for own in lists]), len(terms), len(ids), sum(toxic))
+    places = np.split(places.astype(np.int32), np.cumsum([len(own) // 8 for own in lists])[:-1])
+    held = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In how many texts each term of the examples stands; the last place counts the texts."""
+        uses = np.zeros(len(held.value) + 1, np.int64)
+        for batch in bounded(batches):
+            _, own, _ = term_counts(batch["text"])
+            uses += np.bincount(find_terms(held.value, own)[0], minlength=len(uses))
+            uses[-1] += len(batch)
+        at = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_pydict({"place": at, "texts": uses[at]})
+
+    found = docs.select("text").mapInArrow(count, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts")).toArrow()
+    uses = np.ones(len(terms) + 1)
+    uses[found["place"].to_numpy()] = found["texts"].to_numpy()
+    rows_of = zip(ids, toxic, places, [np.frombuffer(own, np.int32) for own in counts])
+    return ExampleIndex(terms, np.log1p(uses[-1] / uses[:-1]) * (shares + LEAST_SHARE), list(rows_of))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = NEIGHBOURS) -> DataFrame:
