@@ -127,7 +127,15 @@ def test_secrets_with_and_without_complement(spark):
     rows = spark.createDataFrame([(1, near), (2, alone), (3, far), (4, None), (5, "secret: token: abcdefgh123 " + "0f" * 16)], "doc_id long, text string")
     found = {r["doc_id"]: ([(near[s["start"] : s["end"]] if r["doc_id"] == 1 else secrets.KINDS[s["rank"]]) for s in [*r["strong"], *r["linked"]]]) for r in secrets.find_secrets(rows).collect()}
     assert found[1] == ["password: hunter2hunter2", f"AKIA{'Q' * 16}", key, "https://store.example.org/x"]
-    assert (found[2], found[3], found[4], found[5]) == ([], ["access"], [], ["hex"])
+    assert (found[2], found[3], found[4], found[5]) == (["endpoint"], ["access"], [], ["hex"])
+
+
+def test_secret_parts_link_by_the_gap_between(spark):
+    # Credentials made up for this test.
+    long, url = "password: " + "x1" * 700, "https://store.example.org/" + "y" * 1300
+    texts = [f"{long} {url}", f"{url} {long}", long + " " * 500 + url, long + " " * 501 + url, url + " " * 500 + long, url + " " * 501 + long]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: len(r["linked"]) for r in secrets.find_secrets(rows).collect()} == {0: 1, 1: 1, 2: 1, 3: 0, 4: 1, 5: 0}
 
 
 def test_reordered_passages_leak(spark):

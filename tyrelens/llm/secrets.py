@@ -58,24 +58,30 @@ def find_spans(text: Column, kind: str, pattern: str, group: int, least: int) ->
 
 
 def link_parts(found: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
-    """The weak spans of each ``doc_id`` that have a complementary part within ``scope`` characters.
+    """The weak spans of each ``doc_id`` that have a complementary part with at most ``scope`` characters between.
 
-    Positions are cut into cells as wide as the scope, so that a part only meets
-    those of its own and the two neighbouring cells.
+    Positions are cut into cells as wide as the scope. A part stands in every cell
+    it touches and looks for others in those and one more on either side.
     """
-    parts = found.select("doc_id", F.inline(F.concat("strong", "weak"))).withColumn("cell", F.expr(f"start div {scope}"))
     pairs = [(KINDS.index(weak), KINDS.index(other)) for weak, others in COMPLEMENTS.items() for other in others]
+    # Texts without both kinds of any pair have nothing to link.
+    parts = found.select("doc_id", F.concat("strong", "weak").alias("parts"))
+    parts = parts.where(" or ".join(f"array_contains(parts.rank, {weak}) and array_contains(parts.rank, {other})" for weak, other in pairs))
+    parts = parts.select("doc_id", F.inline("parts"))
     reach = F.array(*[F.struct(F.lit(weak).alias("weak"), F.lit(other).alias("other")) for weak, other in pairs])
     near = parts.select(
         "doc_id",
         F.col("rank").alias("other"),
         F.col("start").alias("other_start"),
-        F.explode(F.expr("sequence(cell - 1, cell + 1)")).alias("cell"),
+        F.col("end").alias("other_end"),
+        F.explode(F.expr(f"sequence(start div {scope} - 1, end div {scope} + 1)")).alias("cell"),
     )
     weak = parts.where(F.col("rank") >= len(STRONG_KINDS)).withColumn("pair", F.explode(F.filter(reach, lambda p: p["weak"] == F.col("rank"))))
-    weak = weak.select("doc_id", "cell", "start", "rank", "end", F.col("pair.other").alias("other"))
+    cells = F.explode(F.expr(f"sequence(start div {scope}, end div {scope})")).alias("cell")
+    weak = weak.select("doc_id", "start", "rank", "end", F.col("pair.other").alias("other"), cells)
     keys = [weak[key] == near[key] for key in ("doc_id", "cell", "other")]
-    linked = weak.join(near, [*keys, F.abs(near["other_start"] - weak["start"]) <= scope], "left_semi")
+    gap = F.greatest(near["other_start"] - weak["end"], weak["start"] - near["other_end"])
+    linked = weak.join(near, [*keys, gap <= scope], "left_semi")
     return linked.groupBy("doc_id").agg(F.collect_set(F.struct("start", "rank", "end")).alias("linked"))
 
 
@@ -89,9 +95,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     strong = F.array_sort(F.concat(*[find_spans(text, *kind) for kind in STRONG_KINDS]))
     rows = docs.select("doc_id", text.alias("text"), strong.alias("strong"))
-    # Weak parts count only beside others, so texts without strong ones need no search.
     weak = F.concat(*[find_spans(F.col("text"), *kind) for kind in WEAK_KINDS])
-    weak = F.when(F.size("strong") > 0, weak).otherwise(F.array().cast(_SPANS))
     found = checkpointed(rows.select("doc_id", "strong", weak.alias("weak")))
     linked = link_parts(found.where("size(weak) > 0"), scope)
     linked = linked.select("doc_id", F.array_sort("linked").alias("linked"))
