@@ -61,6 +61,14 @@ def test_token_counts_equal_the_library(docs, texts):
     assert found == {i: (len(t.encode()), len(model.encode(t))) for i, t in texts.items()}
 
 
+def test_long_words_of_separate_characters():
+    from sentencepiece import SentencePieceProcessor
+
+    model, merger = SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model")), token_counts.PairMerger(tokenizer("piece_bpe_32k.model"))
+    for text in ("中文字符没有空格" * 800, "a 😀🎉" + "ภาษาไทย" * 900 + "\n中" * 5, "word, 中word中。"):
+        assert merger.count(text) == len(model.encode(text))
+
+
 def test_packed_pieces_give_every_document_back(docs, texts):
     from tokenizers import Tokenizer
 

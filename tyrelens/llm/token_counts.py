@@ -51,8 +51,10 @@ class PairMerger:
 
     def _learn(self, word: str) -> int:
         """Tokens of a word after a space, or of a line feed and the characters after it."""
-        if len(word) > 1 and word[-2:] not in self.joined:
-            count = (self.seen.get(word[:-1]) or self._learn(word[:-1])) + self.merge(word[-1])
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+        if cuts:
+            count = self.seen.get(word[: cuts[0]]) or self._learn(word[: cuts[0]])
+            count += sum(self.merge(word[low:high]) for low, high in zip(cuts, [*cuts[1:], len(word)]))
         else:
             count = self.merge(word if word[0] == "\n" else SPACE + word)
         if len(word) <= 64:
