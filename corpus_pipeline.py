@@ -6,7 +6,7 @@ All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tyrelens.llm import exact_duplicates, languages, leaks, near_duplicates, packing
@@ -24,15 +24,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each distinct text."""
-    kept = exact_duplicates.find_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each distinct text, whether or not its id is null or repeated."""
+    kept = exact_duplicates.find_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
+    rows = docs.withColumn("_digest", text_digest())
+    same = (rows["_digest"] == kept["text_sha256"]) & rows["doc_id"].eqNullSafe(kept["kept_id"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_digest"]).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    kept = near_duplicates.group_near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Where ids are null or repeated, id and text digest together tell documents apart.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        kept = near_duplicates.group_near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+        return docs.join(kept, "doc_id", "left_semi")
+    rows = docs.withColumn("_key", F.struct("doc_id", text_digest().alias("digest")))
+    groups = near_duplicates.group_near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+
+
+def text_digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

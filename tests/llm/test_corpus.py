@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tyrelens.llm import context_trees, exact_duplicates, languages, leaks, near_duplicates, packing, secrets, shards, text_scores, token_counts, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -259,6 +260,26 @@ def test_text_scores_equal_one_set_of_trees(docs, texts):
         assert math.isclose(row["score"], own, rel_tol=1e-5)
 
 
+def test_stages_keep_documents_with_null_and_repeated_ids(spark, tmp_path):
+    common = "the rain fell on the old house by the river while the moon rose over trees and hills far away from town"
+    texts = [" ".join(f"{word}{i}" for word in common.split()) for i in range(5)]
+    near = texts[0] + " again"
+    ids = [None, None, 1, 1, 2]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in zip(ids, texts)], "doc_id long, text string, lang string")
+    more = docs.unionAll(spark.createDataFrame([(None, texts[0], "en"), (1, texts[4], "en"), (1, texts[2], "en")], docs.schema))
+    listed = lambda frame: sorted(row["text"] for row in frame.collect())
+    assert listed(corpus_pipeline.keep_known_languages(spark, docs, "")) == sorted(texts)
+    assert listed(corpus_pipeline.drop_exact_duplicates(spark, more, "")) == sorted(texts)
+    close = docs.unionAll(spark.createDataFrame([(1, near, "en")], docs.schema))
+    assert listed(corpus_pipeline.drop_near_duplicates(spark, close, "")) == sorted(texts)
+    items = spark.createDataFrame([(1, texts[1])], "item_id long, text string")
+    assert listed(leaks.drop_leaking(docs, items)) == sorted(set(texts) - {texts[1]})
+    for frame, size in ((docs, 5), (docs.where("doc_id is null"), 2)):
+        assert corpus_pipeline.pack_sequences(spark, frame, "").where("start = 0").count() == size
+    shards.write_shards(docs, f"{tmp_path}/shards", 100)
+    assert listed(spark.read.parquet(f"{tmp_path}/shards")) == sorted(texts)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     items = spark.createDataFrame([], "item_id long, text string")

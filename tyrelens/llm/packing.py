@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 WINDOW = 1024
 # How byte-level BPE files split a text before merging: contractions, letters, digits, signs, white space.
@@ -184,12 +185,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, e
             yield to_batch(rows)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    id_kind = to_arrow_type(docs.schema["doc_id"].dataType)
     wanted = docs.select("doc_id", "text")
     fields = f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     names = [field.split()[0] for field in fields.split(", ")]
 
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = [None, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        kinds = [id_kind, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return wanted.mapInArrow(run, fields)

@@ -81,5 +81,6 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
     """Write whole documents as Parquet, one folder ``shard_id=<prefix>`` per shard."""
-    shards = assign_shards(docs, shard_bytes).select("doc_id", "shard_id").distinct()
-    docs.drop("shard_id").join(shards, "doc_id").repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+    shards = assign_shards(docs, shard_bytes).select(F.col("doc_id").alias("_id"), "shard_id").distinct()
+    docs = docs.drop("shard_id")
+    docs.join(shards, docs["doc_id"].eqNullSafe(shards["_id"])).drop("_id").repartition("shard_id").write.partitionBy("shard_id").parquet(path)
