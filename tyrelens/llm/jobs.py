@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a corpus folder: ``job(spark, data_dir)`` returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark``
-(item_id, text) and ``labels`` (doc_id, toxic) as Parquet. Vocabulary files come
+(item_id, text), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding) as Parquet. Vocabulary files come
 from the folder ``tokenizers``, by default the one that TOKENIZER_DIR names.
 """
 
@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tyrelens.llm import exact_duplicates, languages, leaks, near_duplicates, packing, secrets, shards, text_scores, token_counts, toxicity
+from tyrelens.llm import centroids, exact_duplicates, fingerprints, languages, leaks, near_duplicates, packing, periodic_runs, secrets, shards, text_scores
+from tyrelens.llm import token_counts, toxicity
 
 TOKEN_LIMIT = 4096
 TOXIC_SCORE = 0.3
@@ -107,3 +108,18 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(10) == 0
     scores = text_scores.score_texts(read(spark, data_dir, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and its group of documents with similar ones."""
+    return fingerprints.group_by_fingerprint(read(spark, data_dir, "documents"))
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of every document that repeat themselves."""
+    return periodic_runs.report_runs(read(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, and how close the vectors lie to its centroid."""
+    return centroids.cluster_vectors(read(spark, data_dir, "embeddings"))
