@@ -41,6 +41,8 @@ ACTIVITY_CODES = {
     "mixte": ("mixte", "mix", "mixed"),
 }
 
+UNKNOWN_ACTIVITY = "unknown activity: "
+
 # Unicode white space at either end of a value.
 _EDGE_BLANKS = r"(?U)^\s+|\s+$"
 
@@ -64,6 +66,12 @@ def normalize_activity(col: Column | str) -> Column:
     return F.try_element_at(F.create_map(*pairs), key)
 
 
+def require_activity(col: Column | str) -> Column:
+    """Canonical activity code; any other value, also null, stops the job with an error that names it."""
+    named = F.coalesce(F.concat(F.lit("'"), _c(col), F.lit("'")), F.lit("null"))
+    return F.coalesce(normalize_activity(col), F.raise_error(F.concat(F.lit(UNKNOWN_ACTIVITY), named)).cast("string"))
+
+
 def valid_value(col: Column | str) -> Column:
     """True when the value is a non-null string matching the input rule."""
     c = _c(col)

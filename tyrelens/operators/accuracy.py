@@ -23,14 +23,16 @@ with the key as the group.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tyrelens.functions.dates import week_start
-from tyrelens.functions.lineage import history_table_for
+from tyrelens.functions.lineage import history_table_for, parse_run_date, prediction_activity, prediction_platform
 from tyrelens.functions.values import nan_to_null, percentage_error
+from tyrelens.operators.filters import FilterSet
 from tyrelens.operators.ranking import exclusive_running_totals, weighted_quantile_ranks
 from tyrelens.schema import DIMENSIONS, KEY
 
@@ -57,7 +59,7 @@ def actual_side(history: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
     """Join on ``cols`` with nulls equal; the right side's key columns are dropped."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
@@ -192,7 +194,7 @@ def key_pairs(predictions: DataFrame, history: DataFrame, how: str = "left") ->
     Repeats multiply, as in the exports. History columns other than the key
     keep their names; the key columns come from the predictions.
     """
-    return _null_safe_join(predictions, history, KEY, how)
+    return null_safe_join(predictions, history, KEY, how)
 
 
 def percentage_errors(predictions: DataFrame, history: DataFrame) -> DataFrame:
@@ -222,7 +224,7 @@ def _value_pairs(forecasts: DataFrame, history: DataFrame, extra: Sequence[Colum
     pred_cols = [c for c in pred.columns]
     pred = pred.groupBy(*pred_cols).agg(F.count(F.lit(1)).alias("_n_p"))
     act = actual_side(history).groupBy("_hist", *KEY, "_a").agg(F.count(F.lit(1)).alias("_n_a"))
-    return _null_safe_join(pred, act, ["_hist", *KEY], "inner")
+    return null_safe_join(pred, act, ["_hist", *KEY], "inner")
 
 
 def band_coverage(forecasts: DataFrame, history: DataFrame) -> DataFrame:
@@ -258,13 +260,50 @@ def weekly_error_quantiles(
     ).groupBy("source_table", "week", "_e").agg(F.sum("_w").alias("_w"))
     groups = ["source_table", "week"]
     totals = errors.groupBy(*groups).agg(F.sum("_w").alias("pairs"))
-    with_totals = _null_safe_join(errors, totals, groups, "inner")
+    with_totals = null_safe_join(errors, totals, groups, "inner")
     qs = weighted_quantile_ranks(with_totals, groups, "_e", "_w", "pairs", quantiles)
-    return _null_safe_join(totals, qs, groups, "inner").select(
+    return null_safe_join(totals, qs, groups, "inner").select(
         "source_table", "week", F.col("pairs").cast("bigint").alias("pairs"), *quantiles.keys()
     )
 
 
+def _scored_pairs(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+    """Same-product pairs with a prediction and an actual other than 0; ``_w`` counts how often each occurs."""
+    pairs = _value_pairs(forecasts, history).where("_p is not null and _a is not null and _a <> 0")
+    return pairs.withColumn("_w", F.expr("_n_p * _n_a"))
+
+
+def forecast_bias(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+    """Mean of ``(prediction - actual) / |actual|`` per forecast table and week: above 0 where too much was forecast."""
+    dated = _scored_pairs(forecasts.where("date_key is not null"), history.where("date_key is not null"))
+    weekly = dated.groupBy("source_table", week_start("date_key").alias("week"))
+    return weekly.agg(F.sum("_w").alias("pairs"), F.expr("sum(_w * (_p - _a) / abs(_a)) / sum(_w)").alias("bias"))
+
+
+def accuracy_drift(forecasts: DataFrame, history: DataFrame, as_of: dt.date) -> DataFrame:
+    """Accuracy of the dated runs' forecasts for the last 30 days, and for the equally long period before.
+
+    One row per platform and activity with a run. Both periods are read and
+    joined once. Without pairs, an accuracy is null.
+    """
+    recent = FilterSet.recent(as_of)
+    before = FilterSet.recent(recent.start_date - dt.timedelta(days=1))
+    either = FilterSet(start_date=before.start_date, end_date=recent.end_date)
+    lineage = [prediction_platform("source_table").alias("platform"), prediction_activity("source_table").alias("activity")]
+    runs = forecasts.where(parse_run_date("source_table").isNotNull())
+    pairs = _scored_pairs(either.apply(runs), either.apply(history)).select("*", *lineage)
+
+    def scores(name: str, period: FilterSet) -> list[Column]:
+        weight = F.when(period.predicate(), F.col("_w"))
+        return [
+            F.coalesce(F.sum(weight), F.lit(0)).alias(f"{name}_pairs"),
+            (1 - F.try_divide(F.sum(weight * F.expr("abs(_p - _a) / _a")), F.sum(weight))).alias(f"{name}_accuracy"),
+        ]
+
+    found = pairs.groupBy("platform", "activity").agg(*scores("recent", recent), *scores("previous", before))
+    return runs.select(*lineage).distinct().join(found, ["platform", "activity"], "left").fillna(0, ["recent_pairs", "previous_pairs"])
+
+
 def rupture_hit_rate(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     """Predicted stock-outs checked against history, per forecast table.
 
@@ -280,7 +319,7 @@ def rupture_hit_rate(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     seen = history.groupBy(F.col("source_table").alias("_hist"), *KEY).agg(
         F.max(F.coalesce(q <= 0, F.lit(False))).alias("_hit")
     ).withColumn("_seen", F.lit(True))
-    joined = _null_safe_join(predicted, seen, ["_hist", *KEY], "left")
+    joined = null_safe_join(predicted, seen, ["_hist", *KEY], "left")
     return joined.groupBy("source_table").agg(
         F.count(F.lit(1)).alias("predicted"),
         F.count_if(F.coalesce(F.col("_seen"), F.lit(False))).alias("observed"),

@@ -7,9 +7,7 @@ and the matches ``0..i-1``. Lengths and substrings count Unicode code points.
 Patterns that can match the empty string are rejected, because their
 positions cannot be recovered this way.
 
-Searching many literal tokens runs every token over every text. The tokens
-(a small table of requested aliases) travel as a literal array in the plan,
-in chunks, so no join pairs texts with tokens and no text is shipped twice.
+Literal values are searched all at once instead, see :mod:`tyrelens.operators.literals`.
 """
 
 from __future__ import annotations
@@ -21,93 +19,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tyrelens.functions.values import strip_blank
+from tyrelens.operators.literals import folded, locate_values, registered_values, replace_values
 
 # E-mail addresses, matched ignoring case.
 EMAIL_PATTERN = "(?i)[a-z0-9._]+@[a-z0-9-]+[.][a-z]+"
 
 CONTEXT_WINDOW = 40
 
-# Tokens searched per pass over the texts.
-TOKENS_PER_PASS = 500
-
-
-# How patterns of literal tokens start.
-LITERAL = "(?iu)\\Q"
-
-
-def literal_pattern(token: str) -> str:
-    """A Java regex matching ``token`` literally, ignoring (Unicode) case."""
-    return LITERAL + token.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-
-
 def _check_pattern(pattern: str) -> None:
     if not pattern:
         raise ValueError("empty search pattern")
     try:
-        py = re.compile(pattern.replace("(?iu)", "(?i)").replace("\\Q", "").replace("\\E", ""))
+        py = re.compile(pattern)
     except re.error:
         return
     if py.fullmatch("") is not None:
         raise ValueError(f"pattern {pattern!r} matches the empty string")
 
 
-def _sql_literal(text: str) -> str | None:
-    """``text`` as a raw Spark SQL string literal, or None if no quote style fits."""
-    if "'" not in text and not text.endswith("\\"):
-        return f"r'{text}'"
-    if '"' not in text and not text.endswith("\\"):
-        return f'r"{text}"'
-    return None
-
-
-def _positions_sql(m: str, g: str, body: str, window: int) -> str:
-    """SQL: ``(pos, token, context)`` structs for matches ``m`` with gaps ``g``."""
-    pieces = f"transform({m}, (y, j) -> char_length(element_at({g}, j + 1)) + char_length(y))"
-    start = f"(aggregate(slice(_pieces, 1, i + 1), 0, (a, b) -> a + b) - char_length(x))"
-    lo = f"greatest({start} - {window}, 0)"
-    hi = f"least(char_length({body}), {start} + char_length(x) + {window})"
-    entry = f"named_struct('pos', {start}, 'token', x, 'context', substring({body}, {lo} + 1, {hi} - {lo}))"
-    return f"transform({m}, (x, i) -> {entry})".replace("_pieces", pieces)
-
-
 def find_matches(
     texts: DataFrame,
-    patterns: Sequence[str],
+    pattern: str,
     id_col: str = "doc_id",
     text_col: str = "body",
     window: int = CONTEXT_WINDOW,
 ) -> DataFrame:
-    """Every non-overlapping match of each pattern in every non-null text.
+    """Every non-overlapping match of the pattern in every non-null text.
 
-    Returns ``<id>, pattern_index, pos, token, context`` (``pos`` 0-based).
-    Each pattern is searched separately, left to right. Matches and gaps are
-    computed once per text and pattern in one projection; positions and
-    contexts in the next.
+    Returns ``<id>, pos, token, context`` (``pos`` 0-based). Matches and gaps
+    are found once per text; one fold over them adds up where each match ends.
     """
-    for p in patterns:
-        if not p.startswith(LITERAL):
-            _check_pattern(p)
+    _check_pattern(pattern)
     present = texts.where(F.col(text_col).isNotNull()).select(F.col(id_col), F.col(text_col).alias("_body"))
-    out = None
-    for first in range(0, len(patterns), TOKENS_PER_PASS):
-        chunk = list(patterns)[first:first + TOKENS_PER_PASS]
-        found = []
-        for k, p in enumerate(chunk):
-            lit = _sql_literal(p)
-            pat = F.expr(lit) if lit is not None else F.lit(p)
-            found.append(F.regexp_extract_all(F.col("_body"), pat, F.lit(0)).alias(f"_m{k}"))
-            found.append(F.split(F.col("_body"), pat, -1).alias(f"_g{k}"))
-        step = present.select(id_col, "_body", *found)
-        entries = ", ".join(
-            f"named_struct('pattern_index', {first + k}, 'm', {_positions_sql(f'_m{k}', f'_g{k}', '_body', window)})"
-            for k in range(len(chunk))
-        )
-        part = step.select(id_col, F.expr(f"inline(array({entries}))")).select(id_col, "pattern_index", F.inline("m"))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        nothing = "0 AS pattern_index", "0 AS pos", "_body AS token", "_body AS context"
-        return present.selectExpr(id_col, *nothing).where(F.lit(False))
-    return out
+    pieces = present.select(
+        id_col, "_body",
+        F.regexp_extract_all("_body", F.lit(pattern), F.lit(0)).alias("_m"),
+        F.split("_body", pattern, -1).alias("_g"),
+    ).where("size(_m) > 0")
+    lengths = pieces.withColumn("_n", F.expr("transform(_m, (x, i) -> char_length(_g[i]) + char_length(x))"))
+    ends = lengths.withColumn("_e", F.expr("aggregate(_n, array(0), (e, n) -> array_append(e, e[size(e) - 1] + n))"))
+    found = ends.select(id_col, "_body", "_e", F.posexplode("_m").alias("_i", "token"))
+    found = found.withColumn("pos", F.expr("_e[_i + 1] - char_length(token)"))
+    start = f"greatest(pos - {window}, 0)"
+    context = f"substring(_body, {start} + 1, pos + char_length(token) + {window} - {start})"
+    return found.select(id_col, "pos", "token", F.expr(context).alias("context"))
 
 
 def group_matches(matches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -120,7 +75,7 @@ def group_matches(matches: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def entity_search(texts: DataFrame, pattern: str = EMAIL_PATTERN, id_col: str = "doc_id", text_col: str = "body") -> DataFrame:
     """``doc_id, token, nb_occurrences, contextes``: matches grouped by exact text per document."""
-    found = find_matches(texts, [pattern], id_col, text_col)
+    found = find_matches(texts, pattern, id_col, text_col)
     return group_matches(found, [id_col, "token"], ["pos"])
 
 
@@ -136,25 +91,21 @@ def clean_aliases(aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def alias_tokens(aliases: DataFrame) -> DataFrame:
-    """Distinct ``(alias, token)`` pairs, tokens equal ignoring case counted once."""
-    return aliases.groupBy("alias", F.lower("token").alias("_lower")).agg(F.min("token").alias("token"))
-
-
 def alias_matches(texts: DataFrame, aliases: DataFrame, id_col: str = "doc_id", text_col: str = "body") -> DataFrame:
     """Matches of every alias's tokens: ``alias, <id>, pos, token, context``.
 
-    ``aliases`` holds cleaned ``alias, token`` rows. Each distinct token
-    (ignoring case) is searched once; a body position found for two tokens of
-    one alias with the same text counts once. The requested tokens go into
-    the plan as patterns, in passes of ``TOKENS_PER_PASS``.
+    ``aliases`` holds cleaned ``alias, token`` rows. Tokens equal ignoring case
+    are one value; a body position found for two tokens of one alias with the
+    same text counts once. All values are searched in one pass.
     """
-    pairs = alias_tokens(aliases)
-    tokens = sorted({r["_lower"] for r in pairs.select("_lower").collect()})
-    found = find_matches(texts, [literal_pattern(t) for t in tokens], id_col, text_col)
-    index = texts.sparkSession.createDataFrame(list(enumerate(tokens)), "pattern_index INT, _lower STRING")
-    tagged = found.join(index, "pattern_index").join(pairs.select("alias", "_lower"), "_lower")
-    return tagged.select("alias", id_col, "pos", "token", "context").dropDuplicates(["alias", id_col, "pos", "token"])
+    pairs = aliases.select("alias", folded("token").alias("value")).distinct()
+    found = locate_values(texts, pairs.select("value").distinct(), CONTEXT_WINDOW, id_col, text_col)
+    return found.join(pairs, "value").select("alias", id_col, "pos", "token", "context").dropDuplicates(["alias", id_col, "pos", "token"])
+
+
+def anonymise(texts: DataFrame, registry: DataFrame) -> DataFrame:
+    """``doc_id, body, replacements``: texts with every registered entity replaced by its alias."""
+    return replace_values(texts, registered_values(registry))
 
 
 def entity_store(matches: DataFrame, id_col: str = "doc_id") -> DataFrame:

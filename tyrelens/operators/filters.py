@@ -20,6 +20,8 @@ from tyrelens.schema import DIMENSIONS
 
 DateLike = _dt.date | str | None
 
+RECENT_DAYS = 30
+
 
 def _as_date(value: DateLike) -> _dt.date | None:
     if value is None or isinstance(value, _dt.date):
@@ -37,6 +39,12 @@ class FilterSet:
     start_date: DateLike = None
     end_date: DateLike = None
 
+    @classmethod
+    def recent(cls, as_of: _dt.date | str, days: int = RECENT_DAYS, **lists: Sequence[str] | None) -> FilterSet:
+        """The selection that comparisons start with: from ``days`` days before ``as_of`` through that day."""
+        end = _as_date(as_of)
+        return cls(start_date=end - _dt.timedelta(days=days), end_date=end, **lists)
+
     def predicate(self, date_column: str = "date_key") -> Column:
         """One boolean column for the whole selection."""
         return dimension_predicate(self.brands, self.seasons, self.sizes) & date_predicate(

@@ -148,3 +148,22 @@ def series_gaps(history: DataFrame) -> DataFrame:
     )
     latest = history.agg(F.max("date_key").alias("latest"))
     return found.join(F.broadcast(latest)).withColumn("silent_days", F.date_diff("latest", "last_day").cast("long")).drop("latest")
+
+
+def versions(history: DataFrame) -> DataFrame:
+    """Every value each key ever held, with the time from which and until which it was valid.
+
+    Of rows that arrived together the one with the larger quantity, then price, counts.
+    A row that repeats the values before it adds no version. The last version
+    of a key has no end.
+    """
+    measures = ("Sum_stock_quantity", "Avg_supplier_price_eur")
+    clean = history.select(*CURATED_KEY, "ingested_at", F.struct(*[nan_to_null(m).alias(m) for m in measures]).alias("_now"))
+    arrivals = clean.groupBy(*CURATED_KEY, "ingested_at").agg(F.max("_now").alias("_now"))
+    in_time = Window.partitionBy(*CURATED_KEY).orderBy("ingested_at")
+    # The struct before a key's first row is null, which no struct equals.
+    changes = arrivals.withColumn("_before", F.lag("_now").over(in_time)).where(~F.col("_now").eqNullSafe(F.col("_before")))
+    return changes.select(
+        *CURATED_KEY, *[F.col(f"_now.{m}") for m in measures],
+        F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(in_time).alias("valid_to"),
+    )

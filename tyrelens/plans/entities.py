@@ -55,6 +55,11 @@ def entity_anonymisation(
     return rows
 
 
+def anonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with the registered entities replaced by their aliases, so that it can be shared."""
+    return ent.anonymise(tables.search_texts(spark, data_dir), tables.entity_registry(spark, data_dir))
+
+
 def batch_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows not flagged for deletion."""
     return ent.batch_delete(tables.entity_registry(spark, data_dir))

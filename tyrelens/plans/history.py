@@ -106,3 +106,24 @@ SELECT source_table, tyre_brand, tyre_season_french, tyre_fullsize, days[1] AS f
        CAST((SELECT max(CAST(date_key AS DATE)) FROM stock_history) - days[-1] AS BIGINT) AS silent_days
 FROM s
 """
+
+
+def history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value the stock history ever held, to see what was known when a forecast was made."""
+    return hist.versions(tables.stock_history(spark, data_dir))
+
+
+HISTORY_VERSIONS_SQL = """
+WITH c AS (SELECT source_table, date_key, tyre_brand, tyre_season_french, tyre_fullsize, ingested_at,
+                  CASE WHEN isnan(Sum_stock_quantity) THEN NULL ELSE Sum_stock_quantity END AS q,
+                  CASE WHEN isnan(Avg_supplier_price_eur) THEN NULL ELSE Avg_supplier_price_eur END AS p FROM stock_history),
+a AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY source_table, date_key, tyre_brand, tyre_season_french, tyre_fullsize, ingested_at
+                                                 ORDER BY q DESC NULLS LAST, p DESC NULLS LAST) = 1),
+b AS (SELECT *, lag(q) OVER k AS q0, lag(p) OVER k AS p0, row_number() OVER k AS n FROM a
+      WINDOW k AS (PARTITION BY source_table, date_key, tyre_brand, tyre_season_french, tyre_fullsize ORDER BY ingested_at)),
+v AS (SELECT * FROM b WHERE n = 1 OR q IS DISTINCT FROM q0 OR p IS DISTINCT FROM p0)
+SELECT source_table, date_key, tyre_brand, tyre_season_french, tyre_fullsize, q AS Sum_stock_quantity, p AS Avg_supplier_price_eur,
+       ingested_at AS valid_from,
+       lead(ingested_at) OVER (PARTITION BY source_table, date_key, tyre_brand, tyre_season_french, tyre_fullsize ORDER BY ingested_at) AS valid_to
+FROM v
+"""
