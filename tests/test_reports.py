@@ -87,3 +87,15 @@ def test_volatility_top_pair_tie_goes_to_smallest(spark):
     )
     r = reports.volatility_risk_report(df).first()
     assert (r["rows"], r["alert_rows"], r["top_volatility_type"], r["top_volatility_status"]) == (4, 1, "A", "HIGH")
+
+
+def test_a_late_page_reads_only_its_parts(spark, tmp_path):
+    rows = [(i % 50, None if i % 7 == 0 else i) for i in range(2000)]
+    stored = reports.store_in_order(spark.createDataFrame(rows, "a int, b int").repartition(8), ["a", "b"], str(tmp_path / "pages"), 6)
+    assert stored.select("_part").distinct().count() > 1
+    expected = sorted(rows, key=lambda row: (row[0], row[1] is not None, row[1] or 0))
+    for page in (1, 7, 20):
+        found = reports.read_page(stored, ["a", "b"], page, 100, 20)
+        assert [(r["a"], r["b"]) for r in found.orderBy("row_number").collect()] == expected[100 * page - 100 : 100 * page]
+        assert [r["row_number"] for r in found.orderBy("row_number").collect()] == list(range(100 * page - 99, 100 * page + 1))
+        assert len(found.inputFiles()) < len(stored.inputFiles())

@@ -19,6 +19,7 @@ from tyrelens.functions.values import nan_to_null
 from tyrelens.operators.filters import risk_alert_flag
 from tyrelens.operators.ranking import rank_within
 from tyrelens.schema import DIMENSIONS, STATUS_CRITICAL, STATUS_OK, STATUS_RUPTURE
+from tyrelens.session import fresh_folder
 
 BY_TABLE = ("source_table",)
 
@@ -177,6 +178,7 @@ def preview(df: DataFrame, n: int = 5, by: Sequence[str] = BY_TABLE) -> DataFram
 # Display settings: everything up to this many rows, else pages.
 PAGINATION_THRESHOLD = 10_000
 PAGE_SIZE = 1_000
+PART_ROWS = 100_000  # of a large table stored in order
 
 
 def paginate(
@@ -190,28 +192,53 @@ def paginate(
 
     Up to ``threshold`` rows: all of them, as page 1. Above: page ``page`` of
     ``ceil(n / rows_per_page)``. Adds ``page``, ``page_count`` and the 1-based
-    ``row_number``. Costs one ``count``; the page itself is a top-k
-    (``TakeOrderedAndProject``), so no task sorts more than the page end.
+    ``row_number``. A large table is first stored in order, in parts, see
+    :func:`store_in_order`; the page is then read from the parts that hold it.
     """
     n = df.count()
-    order = [F.col(c).asc_nulls_first() for c in order_by]
     if n <= threshold:
-        first, size, page_no, pages = 0, n, 1, 1
-    else:
-        pages = -(-n // rows_per_page)
-        if not 1 <= page <= pages:
-            raise ValueError(f"page {page} is outside 1..{pages}")
-        first, size, page_no = (page - 1) * rows_per_page, rows_per_page, page
-    if size == 0:
-        top = df.where(F.lit(False))
-    else:
-        top = df.orderBy(*order).limit(first + size)
+        return _number_rows(df, order_by, 0, n, 1, 1)
+    pages = -(-n // rows_per_page)
+    if not 1 <= page <= pages:
+        raise ValueError(f"page {page} is outside 1..{pages}")
+    stored = store_in_order(df, order_by, fresh_folder(df.sparkSession, "pages"), -(-n // PART_ROWS))
+    return read_page(stored, order_by, page, rows_per_page, pages)
+
+
+def store_in_order(df: DataFrame, order_by: Sequence[str], folder: str, parts: int) -> DataFrame:
+    """The rows written to ``folder`` in up to ``parts`` numbered parts that follow one another in order."""
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    numbered = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    numbered.write.partitionBy("_part").parquet(folder)
+    return df.sparkSession.read.schema(numbered.schema).parquet(folder)
+
+
+def read_page(stored: DataFrame, order_by: Sequence[str], page: int, rows_per_page: int, pages: int) -> DataFrame:
+    """One page of rows stored in order, read from the parts that hold it.
+
+    Where a part begins follows from the row counts of the parts before it.
+    """
+    first, start, held, skipped = (page - 1) * rows_per_page, 0, [], 0
+    for part, count in stored.groupBy("_part").count().orderBy("_part").collect():  # a row for each part
+        if start + count <= first:
+            skipped = start + count
+        elif start < first + rows_per_page:
+            held.append(part)
+        start += count
+    rows = stored.where(F.col("_part").isin(held)).drop("_part")
+    return _number_rows(rows, order_by, first - skipped, rows_per_page, page, pages, skipped)
+
+
+def _number_rows(df: DataFrame, order_by: Sequence[str], skip: int, size: int, page: int, pages: int, before: int = 0) -> DataFrame:
+    """``size`` rows after the first ``skip``, numbered; ``before`` rows precede those of ``df``."""
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    top = df.orderBy(*order).limit(skip + size)
     numbered = top.withColumn("row_number", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return numbered.where(F.col("row_number") > first).select(
-        F.lit(page_no).cast("bigint").alias("page"),
+    return numbered.where(F.col("row_number") > skip).select(
+        F.lit(page).cast("bigint").alias("page"),
         F.lit(pages).cast("bigint").alias("page_count"),
-        "row_number",
-        *[c for c in df.columns],
+        (F.col("row_number") + before).alias("row_number"),
+        *df.columns,
     )
 
 
