@@ -12,6 +12,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tyrelens.llm.words import bounded, hash_spans, text_bytes
+
 WINDOW = 1024
+BATCH_BYTES = 8 << 20
+KNOWN_WORDS = 4_000_000  # per Python worker, about 30 bytes each
 # How byte-level BPE files split a text before merging: contractions, letters, digits, signs, white space.
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 400_000  # of up to 64 characters, per Python worker
+# UTF-8 of white space other than spaces and line feeds.
+OTHER_SPACE = rb"[\t\x0b-\r\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80"
 
 
-class WordEncoder:
-    """Token ids of texts by a byte-level BPE file, remembering the ids of words.
+class TextEncoder:
+    """Token ids of texts by a byte-level BPE file, remembering the ids of words by their 64-bit hashes.
 
-    Such a tokenizer cuts texts before single spaces and line feeds, so words can
-    be encoded one by one. Texts with other white space or with added tokens go to
-    the tokenizer whole.
+    Such a tokenizer cuts texts before single spaces and line feeds, so each
+    distinct word, with the white space before it, is encoded once, and numpy puts the texts'
+    ids together. Texts with other white space or with added tokens go to the
+    tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -40,37 +47,66 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        added = [re.escape(token["content"]) for token in stored.get("added_tokens", [])]
-        self.whole = re.compile("|".join([r".\s|[\x1c-\x1f\x85]", *added]), re.DOTALL)
-        self.words = word_encoding(stored["model"]["vocab"], {token["content"] for token in stored["added_tokens"]})
-        self.seen: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        seen = self.seen
-        # The space before a word stays implied; the first word has none.
-        words = text.replace("\n", " \n").split(" ")
-        if "" in words or "\n" in words or text[0] == "\n" or self.whole.search(first := "\n" + words[0]):
-            return self._whole(text)
-        found = list(map(seen.get, words))
-        found[0] = self._ids(first[1:])
-        if None in found:
-            if len(seen) > CACHED_WORDS:
-                seen.clear()
-            for i, word in enumerate(words):
-                if found[i] is None:
-                    if self.whole.search(word):
-                        return self._whole(text)
-                    found[i] = self._ids(word if word[0] == "\n" else " " + word)
-                    if len(word) <= 64:
-                        seen[word] = found[i]
-        return b"".join(found)
-
-    def _ids(self, word: str) -> bytes:
-        return array("I", self.words.encode_ordinary(word)).tobytes()
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        added = {token["content"] for token in stored.get("added_tokens", [])}
+        self.whole = re.compile(b"|".join([OTHER_SPACE, *(re.escape(token.encode()) for token in added)]))
+        # Only texts with a byte that these can begin with are searched for them.
+        self.suspect = np.isin(np.arange(256), [*range(9), *range(11, 32), 0xC2, 0xE1, 0xE2, 0xE3, *(token.encode()[0] for token in added)])
+        self.words = word_encoding(stored["model"]["vocab"], added)
+        self.lengths = np.zeros(self.words.n_vocab, np.int64)
+        for token in self.words.token_byte_values():
+            self.lengths[self.words.encode_single_token(token)] = len(token)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without words. Word ``keys[i]`` has ``sizes[i]`` ids from ``places[i]`` on."""
+        self.keys, self.places, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
+        data, offsets = text_bytes(texts)
+        spaces = (data == ord(" ")) | (data == ord("\n"))
+        white = spaces.copy()
+        white[offsets[:-1][offsets[:-1] < len(data)]] = True  # a text's first word starts with it
+        starts = np.flatnonzero(white)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        hashes, at, words = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        known = np.searchsorted(self.keys, hashes)
+        new = np.append(self.keys, 0)[known] != hashes
+        new[known == len(self.keys)] = True
+        if new.any():
+            self._learn(data, hashes[new], starts[at[new]], ends[at[new]], known[new])
+            known = np.searchsorted(self.keys, hashes)
+        places, sizes = self.places[known][words], self.sizes[known][words]
+        stops = np.cumsum(sizes)
+        ids = self.ids[np.arange(stops[-1] if len(stops) else 0) + np.repeat(places - stops + sizes, sizes)].tobytes()
+        bounds = (4 * np.append(0, stops)[np.searchsorted(starts, offsets)]).tolist()
+        found = [ids[low:high] for low, high in zip(bounds, bounds[1:])]
+        double = np.flatnonzero(spaces[1:] & spaces[:-1])
+        suspects = np.flatnonzero(self.suspect[data])
+        for i in np.unique(np.searchsorted(offsets, np.concatenate([double, suspects]), side="right") - 1).tolist():
+            own = data[offsets[i] : offsets[i + 1]]
+            if self.whole.search(own) or (spaces[offsets[i] : offsets[i + 1]][1:] & spaces[offsets[i] : offsets[i + 1]][:-1]).any():
+                found[i] = array("I", self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids).tobytes()
+        if len(self.keys) > KNOWN_WORDS:
+            self._forget()
+        return found
+
+    def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> None:
+        """Encode words together and tell their ids apart by the tokens' lengths."""
+        apart = ~np.isin(data[starts], [ord(" "), ord("\n")])  # would join the word before
+        order = np.argsort(apart, kind="stable")
+        text = data.tobytes()
+        words = [text[low:high] for low, high in zip(starts[order].tolist(), ends[order].tolist())]
+        spaced = len(words) - int(apart.sum())
+        ids = [self.words.encode_ordinary(b"".join(words[:spaced]).decode())]
+        ids += [self.words.encode_ordinary(word.decode()) for word in words[spaced:]]
+        ids = np.fromiter(chain.from_iterable(ids), "<u4")
+        stops = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum((ends - starts)[order])) + 1
+        places, sizes = np.empty_like(stops), np.empty_like(stops)
+        places[order], sizes[order] = np.append(0, stops[:-1]) + len(self.ids), np.diff(stops, prepend=0)
+        self.keys, self.places, self.sizes = (np.insert(old, at, new) for old, new in ((self.keys, hashes), (self.places, places), (self.sizes, sizes)))
+        self.ids = np.concatenate([self.ids, ids])
 
 
 def word_encoding(vocabulary: dict[str, int], added: set[str]):
@@ -165,10 +201,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, e
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = TextEncoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
-        texts = ((i.as_py(), t.as_py()) for batch in batches for i, t in zip(batch["doc_id"], batch["text"]))
-        tokens = ((doc_id, (encoder.encode(text) if text else b"") + end) for doc_id, text in texts)
+        parts = bounded(batches, BATCH_BYTES)
+        tokens = ((doc_id, ids + end) for part in parts for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])))
         first = TaskContext.get().partitionId() << 40
         rows, held = [], 0
         for number, pieces in enumerate(pack(tokens, window)):
