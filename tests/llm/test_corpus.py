@@ -169,24 +169,33 @@ def test_languages_of_unseen_texts(spark):
     assert {(r["lang_pred"], r["lang_score"]) for r in languages.identify_languages(odd, model).collect()} == {("und", 0.0)}
 
 
-def test_nearest_examples_equal_all_cosines():
-    rng = np.random.default_rng(5)
-    examples = []
-    for i in range(600):
-        places = np.unique(rng.integers(0, 40, rng.integers(0, 9)))
-        examples.append((i, int(rng.integers(2)), places.tolist(), rng.integers(1, 5, len(places)).tolist()))
-    index = toxicity.ExampleIndex(np.arange(40, dtype=np.uint64), rng.random(40) + 0.1, examples)
-    vectors = np.zeros((len(index.ids), 40))
+@pytest.mark.parametrize("size, terms", [(600, 40), (900, 400), (30, 10)])
+def test_nearest_examples_equal_all_cosines(size, terms):
+    rng = np.random.default_rng(size)
+    lists = [np.unique(rng.integers(0, terms, rng.integers(0, 9)) ** 2 // terms) for _ in range(size)]
+    places, owners = np.concatenate(lists), np.repeat(np.arange(size), [len(own) for own in lists])
+    examples = toxicity.Examples(list(range(size)), rng.integers(0, 2, size), owners, places, rng.integers(1, 5, len(places)))
+    index = toxicity.ExampleIndex(np.arange(terms, dtype=np.uint64), rng.random(terms) ** 3 + 0.01, examples)
+    vectors = np.zeros((len(index.ids), terms))
     for row, example in enumerate(index.ids):
-        _, _, places, counts = examples[example]
-        vectors[row, places] = index.weigh(np.array(places), np.array(counts))
+        own = owners == example
+        vectors[row, places[own]] = index.weigh(places[own], examples.counts[own])
     for _ in range(50):
-        places = np.unique(rng.integers(0, 40, 5))
-        counts = rng.integers(1, 4, len(places))
-        query = np.zeros(40)
-        query[places] = index.weigh(places, counts)
-        _, cosines = index.nearest(places, counts, 25)
-        assert np.allclose(cosines, np.sort(vectors @ query)[::-1][:25])
+        own = np.unique(rng.integers(0, terms, 5))
+        counts = rng.integers(1, 4, len(own))
+        query = np.zeros(terms)
+        query[own] = index.weigh(own, counts)
+        found, cosines = index.nearest(own, counts, 5)
+        expected = np.sort(vectors @ query)[::-1][:5]
+        assert np.allclose(cosines, expected[expected > 0]) and np.allclose(vectors[found] @ query, cosines)
+
+
+def test_calibrated_scores_are_probabilities():
+    rng = np.random.default_rng(9)
+    shares = rng.random(20_000) / 5
+    toxic = (rng.random(20_000) < 1 / (1 + np.exp(-3 * toxicity.log_odds(shares) - 5))).astype(int)
+    slope, shift, _ = toxicity.calibrate(shares, toxic)
+    assert abs(slope - 3) < 0.3 and abs(shift - 5) < 0.6
 
 
 def test_insults_raise_the_toxicity(spark):
@@ -207,12 +216,15 @@ def test_evidence_compares_all_terms(spark):
     uses = Counter(word for own in words.values() for word in own)
     known = {word for i in range(60) for word in words[i]}
     shares = {w: np.nan_to_num(np.corrcoef([w in words[i] for i in range(60)], [i % 2 for i in range(60)])[0, 1] ** 2) + 1e-6 for w in known}
-    vectors = {i: {w: (1 + math.log(n)) * math.log1p(len(words) / uses[w]) * shares[w] for w, n in own.items() if w in known} for i, own in words.items()}
+    index = toxicity.learn_toxicity(docs, labels)
+    rarity = {w: math.log1p(len(words) / uses[w]) for w in known}
+    informed = not np.isclose(sorted(index.importance), sorted(rarity.values())).all()
+    vectors = {i: {w: (1 + math.log(n)) * rarity[w] * (shares[w] if informed else 1) for w, n in own.items() if w in known} for i, own in words.items()}
 
     def cosine(a: dict, b: dict) -> float:
         return sum(a[w] * b.get(w, 0) for w in a) / math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
 
-    for row in toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect():
+    for row in toxicity.score_toxicity(docs, index).collect():
         distinct = {tuple(sorted(vectors[i].items())): cosine(vectors[row["doc_id"]], vectors[i]) for i in range(60)} if vectors[row["doc_id"]] else {}
         expected = sorted((c for c in distinct.values() if c > 0), reverse=True)[:3]
         assert np.allclose([e["cosine"] for e in row["evidence"]], expected)
