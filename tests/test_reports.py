@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -98,4 +99,6 @@ def test_a_late_page_reads_only_its_parts(spark, tmp_path):
         found = reports.read_page(stored, ["a", "b"], page, 100, 20)
         assert [(r["a"], r["b"]) for r in found.orderBy("row_number").collect()] == expected[100 * page - 100 : 100 * page]
         assert [r["row_number"] for r in found.orderBy("row_number").collect()] == list(range(100 * page - 99, 100 * page + 1))
-        assert len(found.inputFiles()) < len(stored.inputFiles())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        parts = re.findall(r"PartitionFilters: \[_part#\d+ (?:IN \(([\d,]+)\)|= (\d+))", plan)
+        assert parts and all(len("".join(part).split(",")) <= 2 for part in parts)

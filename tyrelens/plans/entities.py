@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tyrelens.operators import entities as ent
-from tyrelens.plans.history import input_version
 from tyrelens.session import fresh_folder, job_folder
-from tyrelens.sources import tables
+from tyrelens.sources import sinks, tables
 
 
 def entity_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def entity_anonymisation(
     ent.entity_store(matches).write.parquet(f"{out}/entity_store")
     rows = ent.registry_rows(matches)
     registry = registry_root or job_folder(spark, "entity_registry")
-    requests = input_version(spark, data_dir, tables.ENTITY_ALIASES)
+    requests = request_version(spark, data_dir)
     (
         rows.withColumns({"edited_at": F.current_timestamp(), "requests": F.lit(requests)})
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("requests").parquet(registry)
@@ -55,6 +56,14 @@ def entity_anonymisation(
     return rows
 
 
+def request_version(spark: SparkSession, data_dir: str) -> str:
+    """A name for one version of the requested aliases, from the table's path, size and time."""
+    path = tables.table_path(data_dir, tables.ENTITY_ALIASES)
+    fs, p, _ = sinks.hadoop_fs(spark, path)
+    stamp = f"{path}|{fs.getContentSummary(p).getLength()}|{fs.getFileStatus(p).getModificationTime()}"
+    return hashlib.sha1(stamp.encode()).hexdigest()[:16]
+
+
 def anonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with the registered entities replaced by their aliases, so that it can be shared."""
     return ent.anonymise(tables.search_texts(spark, data_dir), tables.entity_registry(spark, data_dir))

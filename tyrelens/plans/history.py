@@ -9,20 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tyrelens.operators import history as hist
 from tyrelens.session import fresh_folder, job_folder
-from tyrelens.sources import partitioned, sinks, tables
+from tyrelens.sources import partitioned, tables
 
 
-def input_version(spark: SparkSession, data_dir: str, table: str = tables.STOCK_HISTORY) -> str:
-    """A stable folder name for state derived from one version of a stored table.
+def input_name(data_dir: str, table: str = tables.STOCK_HISTORY) -> str:
+    """A folder name for state derived from one stored table, the same as the table grows.
 
-    The name covers the input's path, size and modification time, so a
-    replaced input starts a new curated table instead of merging into state
-    built from other data.
+    It names the path only, so a job that runs again after new files landed goes
+    on where the last run stopped.
     """
-    path = tables.table_path(data_dir, table)
-    fs, p, _ = sinks.hadoop_fs(spark, path)
-    stamp = f"{path}|{fs.getContentSummary(p).getLength()}|{fs.getFileStatus(p).getModificationTime()}"
-    return hashlib.sha1(stamp.encode()).hexdigest()[:16]
+    return hashlib.sha1(tables.table_path(data_dir, table).encode()).hexdigest()[:16]
 
 
 def history_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +60,7 @@ def history_upsert(
     replaced; the merge is idempotent, so rerunning a batch after a stop
     neither loses nor doubles rows.
     """
-    root = curated_root or job_folder(spark, "curated_history", input_version(spark, data_dir))
+    root = curated_root or job_folder(spark, "curated_history", input_name(data_dir))
     incoming = hist.with_month(tables.stock_history(spark, data_dir))
     batch = batch_id or uuid.uuid4().hex
     partitioned.upsert(

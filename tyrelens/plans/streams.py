@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tyrelens.plans.history import input_version, read_curated
+from tyrelens.plans.history import input_name, read_curated
 from tyrelens.session import job_folder
-from tyrelens.sources import sinks, snapshots, tables
+from tyrelens.sources import sinks, tables
 from tyrelens.streaming import jobs
 
 
 def _folders(spark: SparkSession, data_dir: str, table: str, name: str) -> tuple[str, str]:
-    """Output and checkpoint folders that a restarted stream over the same input finds again."""
-    base = job_folder(spark, name, input_version(spark, data_dir, table))
+    """Output and checkpoint folders that a stream over the same path finds again, also after new files landed."""
+    base = job_folder(spark, name, input_name(data_dir, table))
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -30,10 +30,9 @@ def stockout_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _folders(spark, data_dir, tables.STOCK_HISTORY, "stockout_event_stream")
     stream = tables.stream_table(spark, data_dir, tables.STOCK_HISTORY)
     jobs.stockout_weeks_stream(stream, out, ck).awaitTermination()
-    result = snapshots.read_latest(spark, out)
-    if result is None:
+    if not sinks.path_exists(spark, f"{out}/table"):  # no day without stock has landed yet
         return jobs.stockout_weeks(tables.stock_history(spark, data_dir)).where(F.lit(False))
-    return jobs.read_stockout_weeks(result)
+    return jobs.read_stockout_weeks(spark.read.parquet(f"{out}/table"))
 
 
 STOCKOUT_WEEKS_SQL = """
@@ -75,7 +74,7 @@ def forecast_run_ingest(
     the new tables, also one that lands late for an older run date. By default
     the target is a folder of the checkpoint root named after the input.
     """
-    path = target or job_folder(spark, "forecast_runs", input_version(spark, data_dir, tables.FORECAST_ROWS))
+    path = target or job_folder(spark, "forecast_runs", input_name(data_dir, tables.FORECAST_ROWS))
     rows = jobs.forecast_runs_with_lineage(tables.forecast_rows(spark, data_dir))
     if only_new_runs and sinks.path_exists(spark, path):
         present = spark.read.parquet(path).where("run_date is not null").select("source_table").distinct()

@@ -59,6 +59,8 @@ def upsert(
         fs, marker, _ = hadoop_fs(spark, f"{stopped}/{SWAPPED}")
         fs.create(marker).close()
     keys = touched_partitions(incoming, partition_cols)
+    if not keys:
+        return
     current = None
     if path_exists(spark, table_root):
         reader = spark.read.schema(schema) if schema else spark.read

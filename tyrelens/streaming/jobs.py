@@ -12,7 +12,7 @@ from tyrelens.operators import entities as ent
 from tyrelens.operators import history as hist
 from tyrelens.operators.runs import with_lineage
 from tyrelens.schema import DIMENSIONS, PREDICTION_COLUMNS
-from tyrelens.sources import partitioned, snapshots
+from tyrelens.sources import partitioned
 
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -53,18 +53,20 @@ def stockout_weeks_stream(stream: DataFrame, output_root: str, checkpoint: str,
     """Days with zero stock per table, product and Monday-to-Sunday week, kept up to date.
 
     Each micro-batch's zero-stock days are grouped per week (at most seven
-    per group) and united with the stored sets in the next version of the
-    output table. Set union is idempotent, so a replayed batch changes
-    nothing, and a row arriving weeks late still lands in its week.
+    per group) and united with the stored sets of the same source tables and
+    months; other partitions stay as they are. Set union is idempotent, so a
+    replayed batch changes nothing, and a row arriving weeks late still lands in its week.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = _zero_day_sets(batch)
-        current = snapshots.read_latest(spark, output_root)
+    def unite(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
         rows = fresh if current is None else current.unionByName(fresh)
-        merged = rows.groupBy(*STOCKOUT_KEY).agg(F.array_distinct(F.flatten(F.collect_list("_days"))).alias("_days"))
-        snapshots.write_version(merged, output_root)
+        return rows.groupBy(*STOCKOUT_KEY, "month").agg(F.array_distinct(F.flatten(F.collect_list("_days"))).alias("_days"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        fresh = _zero_day_sets(batch).withColumn("month", F.date_format("week", "yyyy-MM"))
+        partitioned.upsert(
+            batch.sparkSession, fresh, f"{output_root}/table", f"{output_root}/staging", str(batch_id), ("source_table", "month"), unite
+        )
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint, once)
 
