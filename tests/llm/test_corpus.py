@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,11 +151,68 @@ def test_secret_parts_link_by_the_gap_between(spark):
 def test_reordered_passages_leak(spark):
     first, second = "one two three four five six seven", "eight nine ten eleven twelve thirteen fourteen"
     items = spark.createDataFrame([(1, f"{first}. {second}."), (2, "too short"), (3, None)], "item_id long, text string")
-    rows = [(1, f"start {second.upper()}, middle {first}!"), (2, f"only {first[:30]}"), (3, None), (4, "too short"), (5, "")]
+    rows = [(1, f"start {second.upper()}, middle {first}!"), (2, f"only {first[:30]}"), (3, None), (4, "Too short."), (5, ""), (6, "far too short")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = leaks.find_leaks(docs, items).collect()
-    assert [(r["doc_id"], r["item_id"], r["coverage"], len(r["tiles"])) for r in found] == [(1, 1, 1.0, 2)]
-    assert sorted(r["doc_id"] for r in leaks.drop_leaking(docs, items).collect()) == [2, 3, 4, 5]
+    assert sorted((r["doc_id"], r["item_id"], r["coverage"], len(r["tiles"])) for r in found) == [(1, 1, 1.0, 2), (4, 2, 1.0, 1)]
+    assert sorted(r["doc_id"] for r in leaks.drop_leaking(docs, items).collect()) == [2, 3, 5, 6]
+
+
+def plain_tiling(item: list[str], text: list[str], least: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling by comparing every place with every other."""
+    used_item, used_text, tiles = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(text)):
+                n = 0
+                while a + n < len(item) and b + n < len(text) and item[a + n] == text[b + n] and a + n not in used_item and b + n not in used_text:
+                    n += 1
+                if n > best[2]:
+                    best = (a, b, n)
+        a, b, n = best
+        if n < least:
+            return sorted(tiles)
+        tiles.append(best)
+        used_item.update(range(a, a + n))
+        used_text.update(range(b, b + n))
+
+
+def test_tiles_equal_plain_greedy_tiling():
+    rng = random.Random(12)
+    for _ in range(150):
+        item = [rng.choice("ab cd ef gh".split()) + str(rng.randint(0, 3)) for _ in range(rng.randint(5, 30))]
+        cuts = sorted(rng.sample(range(len(item) + 1), 2))
+        text = item[cuts[1] :] + ["x"] + item[cuts[0] : cuts[1]] + item[: cuts[0]]
+        found = list(leaks.Items([1], [" ".join(item)], 3).matches(pa.array([" ".join(text)]), 0.0))
+        assert [tiles for *_, tiles in found] == [own for own in [plain_tiling(item, text, 3)] if own]
+
+
+def test_probability_sums_all_segmentations():
+    pieces = languages.Pieces(tokenizer("piece_bpe_32k.model"))
+    chances = np.random.default_rng(1).random((len(pieces) + 1, 3)) / 50
+    chances[-1] = 0
+    known = {int(key): int(place) for key, place in zip(pieces.keys, pieces.order)}
+
+    def enumerated(word: bytes) -> np.ndarray:
+        if not word:
+            return np.ones(3)
+        total, key = np.zeros(3), 0
+        for end in range(1, len(word) + 1):
+            key = (key * int(languages._BASE) + word[end - 1] + 1) % 2**64
+            if key in known:
+                total = total + chances[known[key]] * enumerated(word[end:])
+        return total
+
+    for word in (b" the", b" rain", " été".encode(), b" x"):
+        codes = np.frombuffer(word, np.uint8).astype(np.uint64)
+        expected = np.log(enumerated(word))
+        assert np.allclose(np.log(languages.forward(pieces.find(codes[None]), chances)[-1][0]), expected)
+        assert np.allclose(languages.forward_long(pieces, codes, chances), expected)
+    long = np.frombuffer((" " + "ภาษาไทยไม่มีช่องว่าง" * 2).encode(), np.uint8).astype(np.uint64)
+    whole = languages.forward_long(pieces, long, chances)
+    assert np.allclose(np.log(languages.forward(pieces.find(long[None]), chances)[-1][0]), whole)
+    assert np.isfinite(languages.forward_long(pieces, np.tile(long, 200), chances)).all()
 
 
 def test_languages_of_unseen_texts(spark):

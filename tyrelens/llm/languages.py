@@ -20,8 +20,10 @@ from tyrelens.llm.words import Types, bounded, distinct_words, split_words
 # Learning reads at most about this many labelled documents, chosen by a hash of their text.
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
-LONGEST_WORD = 64  # bytes; longer words are cut there before segmentation
+# Words up to this many bytes are segmented together, longer ones one by one. Learning cuts longer ones there.
+LONGEST_WORD = 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_LONG_PART = 1 << 14  # bytes
 
 
 class Pieces:
@@ -71,6 +73,34 @@ def forward(found: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
     return sums
 
 
+def forward_long(pieces: Pieces, word: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Log probability of one word of any length in each language.
+
+    Only the sums that the next pieces can follow on are kept. They are scaled up
+    again and again, since the probability of a long word is no floating-point number.
+    """
+    reach = min(pieces.longest, len(word))
+    sums, scale = np.zeros((reach, chances.shape[1])), np.zeros(chances.shape[1])
+    sums[-1] = 1  # sums[-n] belongs to the place n - 1 bytes back
+    for low in range(0, len(word), _LONG_PART):
+        # Pieces that end in this part of the word may begin before it.
+        begin = max(0, low - reach)
+        part = word[begin : low + _LONG_PART]
+        ending = np.full((reach, len(part)), len(pieces))
+        for length, found in enumerate(pieces.find(part[None]), 1):
+            if length <= reach:
+                ending[-length, length - 1 :] = found[0]
+        for end in range(low - begin, len(part)):
+            total = (sums * chances[ending[:, end]]).sum(axis=0)
+            sums[:-1] = sums[1:]
+            sums[-1] = total
+            if end % 16 == 0:
+                top = sums.max(axis=0)
+                sums /= top
+                scale += np.log(top)
+    return np.log(np.maximum(sums[-1], 1e-300)) + scale
+
+
 def expected_pieces(found: list[np.ndarray], chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """How often each piece is used over all segmentations, for words seen ``weights`` [word, language] times."""
     count, size = found[0].shape
@@ -105,10 +135,13 @@ class LanguageModel:
 
     def score(self, pieces: Pieces, texts: pa.Array) -> np.ndarray:
         """Log probability of each text in each language."""
-        words = distinct_words(split_words(texts), LONGEST_WORD)
+        words = distinct_words(split_words(texts))
         logs = np.zeros((len(words.hashes), len(self.languages)))
         for members, codes in by_length(words):
-            logs[members] = np.log(np.maximum(forward(pieces.find(codes), self.chances)[-1], 1e-300))
+            if codes.shape[1] <= LONGEST_WORD + 1:
+                logs[members] = np.log(np.maximum(forward(pieces.find(codes), self.chances)[-1], 1e-300))
+            else:
+                logs[members] = [forward_long(pieces, word, self.chances) for word in codes]
         texts_of = np.repeat(np.arange(len(texts)), np.diff(words.first))
         return np.stack([np.bincount(texts_of, own[words.types], len(texts)) for own in logs.T], axis=1)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tyrelens.llm.words import SHINGLE_WORDS, SIGNS, bounded, runs, split_words
+from tyrelens.llm.words import SHINGLE_WORDS, SIGNS, Words, bounded, runs, split_words
 
 COVERAGE = 0.6
 # Items are held in memory in blocks of about this size, each matched with all documents.
@@ -41,10 +41,18 @@ class Items:
         self.keys = keys[order]
         self.items = np.repeat(np.arange(len(ids)), [len(p) for p in places])[order]
         self.places = np.concatenate([np.zeros(0, np.int64), *places])[order]
+        # Items too short for a run match a text that consists of just their words.
+        self.short: dict[int, list[int]] = {}
+        for item in np.flatnonzero((self.sizes > 0) & (self.sizes < length)).tolist():
+            self.short.setdefault(whole_text(words, item), []).append(item)
 
     def matches(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, float, list[tuple]]]:
         """Row, item, covered share and tiles (item word, text word, words) of each leak in a column of texts."""
         words = split_words(texts, SIGNS)
+        sizes = np.diff(words.first)
+        for row in np.flatnonzero((sizes > 0) & (sizes < self.length)).tolist() if self.short else []:
+            for item in self.short.get(whole_text(words, row), []):
+                yield row, item, 1.0, [(0, 0, int(sizes[row]))]
         found = runs(words.hashes, self.length)
         low = np.searchsorted(self.keys, found)
         hits = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == found) if len(self.keys) else low[:0]
@@ -65,6 +73,12 @@ class Items:
                     yield row, item, share, tiles
 
 
+def whole_text(words: Words, row: int) -> int:
+    """A hash of all words of one text."""
+    own = words.hashes[words.first[row] : words.first[row + 1]]
+    return int(runs(own, len(own))[0])
+
+
 def tile(places: np.ndarray, at: np.ndarray, length: int) -> list[tuple[int, int, int]]:
     """Non-overlapping matches, longest first, from seeds of ``length`` words at ``places`` and ``at``."""
     order = np.lexsort((places, places - at))
@@ -109,8 +123,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
     ``coverage`` is the share of the item's words in matches of at least
     ``length`` words, ``tiles`` lists them as word positions. Case of A-Z and ASCII
-    signs do not matter. Null and empty texts, and items with fewer than ``length``
-    words, match nothing; repeated rows match each. Other columns are ignored.
+    signs do not matter. An item with fewer than ``length`` words is leaked by a text that
+    consists of just these words. Null and empty texts match nothing; repeated rows
+    match each. Other columns are ignored.
     """
     id_types = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     tiles = "array<struct<item_word:int,doc_word:int,words:int>>"
