@@ -373,3 +373,20 @@ def test_empty_tables(spark):
     assert leaks.find_leaks(one, items).count() == 0
     assert languages.identify_languages(one, model).first()["lang_pred"] == "und"
     assert 0 <= toxicity.score_toxicity(one, index).first()["score"] <= 1
+
+
+def test_pipeline_runs_and_keeps_columns(spark, tmp_path):
+    """All stages over made-up documents, some of whose columns are named like those that stages add."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("rain sun moon star river hill tree road house bird".split()) + str(rng.randint(0, 99)) for _ in range(30)) for _ in range(20)]
+    leaked = " ".join(texts[2].split()[3:20])
+    rows = [(i, t, "en", "a", "b", "c", "d") for i, t in enumerate([*texts, texts[0], texts[1] + " more", None, "12 !"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string, lang_score string, digest string, key string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and kept.where("lang_pred <> 'a' or lang_score <> 'b' or digest <> 'c' or key <> 'd'").isEmpty()
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    # Of equal texts the last stays, of similar ones the first.
+    assert sorted(r["doc_id"] for r in packed.select("doc_id").distinct().collect()) == [1, *range(3, 21)]
