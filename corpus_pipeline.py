@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tyrelens.llm import exact_duplicates, languages, leaks, near_duplicates, packing
 from tyrelens.llm.jobs import read, vocabulary
+from tyrelens.llm.storage import checkpointed
 from tyrelens.session import fresh_folder
 
 LEAST_LANGUAGE_SCORE = 0.5
@@ -18,17 +19,24 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text has a recognisable language, learned from their ``lang`` labels."""
-    found = languages.identify_languages(docs, languages.learn_languages(docs, vocabulary("piece_bpe_32k.model", None)))
+    model = languages.learn_languages(docs, vocabulary("piece_bpe_32k.model", None))
+    # Columns of the input that are named like the found ones wait under another name.
+    waiting = {name: free_name(docs, name) for name in ("lang_pred", "lang_score") if name in docs.columns}
+    found = languages.identify_languages(docs.withColumnsRenamed(waiting), model)
     known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    return found.where(known).drop("lang_pred", "lang_score").withColumnsRenamed({own: name for name, own in waiting.items()})
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each distinct text, whether or not its id is null or repeated."""
-    kept = exact_duplicates.find_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
-    rows = docs.withColumn("_digest", text_digest())
-    same = (rows["_digest"] == kept["text_sha256"]) & rows["doc_id"].eqNullSafe(kept["kept_id"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["_digest"]).select(docs.columns)
+    found = exact_duplicates.find_duplicates(docs)
+    if ids_are_unique(docs):
+        return without(docs, found.where("not kept"))
+    kept = found.where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
+    digest = free_name(docs, "digest")
+    rows = docs.withColumn(digest, text_digest())
+    same = (rows[digest] == kept["text_sha256"]) & rows["doc_id"].eqNullSafe(kept["kept_id"])
+    return rows.join(kept, same, "left_semi").dropDuplicates([digest]).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,13 +44,32 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Where ids are null or repeated, id and text digest together tell documents apart.
     """
-    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        kept = near_duplicates.group_near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-        return docs.join(kept, "doc_id", "left_semi")
-    rows = docs.withColumn("_key", F.struct("doc_id", text_digest().alias("digest")))
-    groups = near_duplicates.group_near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    if ids_are_unique(docs):
+        return without(docs, near_duplicates.group_near_duplicates(docs).where("doc_id <> component_id"))
+    key = free_name(docs, "key")
+    rows = docs.withColumn(key, F.struct("doc_id", text_digest().alias("digest")))
+    groups = near_duplicates.group_near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return rows.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+
+
+def ids_are_unique(docs: DataFrame) -> bool:
+    return docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty()
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not among ``dropped``. If those are few, no text moves."""
+    dropped = checkpointed(dropped.select("doc_id"))
+    if dropped.count() <= near_duplicates.BROADCAST_IDS:
+        dropped = F.broadcast(dropped)
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the documents do not use."""
+    while name in docs.columns:
+        name = "_" + name
+    return name
 
 
 def text_digest() -> Column:
