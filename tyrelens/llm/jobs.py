@@ -1,8 +1,9 @@
 """Ready-to-run jobs over a corpus folder: ``job(spark, data_dir)`` returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark``
-(item_id, text), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding) as Parquet. Vocabulary files come
-from the folder ``tokenizers``, by default the one that TOKENIZER_DIR names.
+(item_id, text), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id,
+embedding) as Parquet. Vocabulary files come from the folder ``tokenizers``, by
+default the one that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
