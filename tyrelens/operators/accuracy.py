@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tyrelens.functions.dates import week_start
@@ -304,6 +304,45 @@ def accuracy_drift(forecasts: DataFrame, history: DataFrame, as_of: dt.date) ->
     return runs.select(*lineage).distinct().join(found, ["platform", "activity"], "left").fillna(0, ["recent_pairs", "previous_pairs"])
 
 
+def _carried_forward(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """``_hist, <dimensions>, _run, _naive``: each product's last stock that was known when the run was made.
+
+    ``runs`` holds the distinct ``_hist, <dimensions>, _run``. A history row is
+    known from the day after both its date and its arrival. Rows and runs are
+    sorted together by that day, so a run reads a running maximum.
+    """
+    product = ("_hist", *DIMENSIONS)
+    arrived = F.floor(F.unix_seconds("ingested_at") / 86400)
+    rows = history.select(
+        F.col("source_table").alias("_hist"), *DIMENSIONS,
+        F.greatest(F.unix_date("date_key"), arrived).cast("bigint").alias("_day"),
+        F.struct("date_key", "ingested_at", nan_to_null("Sum_stock_quantity").alias("_a")).alias("_stock"),
+    ).where("_stock.date_key is not null and _stock.ingested_at is not null and _stock._a is not null")
+    days = rows.groupBy(*product, "_day").agg(F.max("_stock").alias("_stock"))
+    asked = runs.select(*product, (F.unix_date("_run") - 1).cast("bigint").alias("_day"), "_run")
+    known = Window.partitionBy(*product).orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = days.unionByName(asked, allowMissingColumns=True).withColumn("_naive", F.max("_stock").over(known)["_a"])
+    return both.where("_run is not null and _naive is not null").select(*product, "_run", "_naive")
+
+
+def forecast_skill(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+    """Accuracy of the dated runs and of carrying the last known stock forward, by days ahead.
+
+    One row per platform, activity and ``days_ahead``. Both accuracies cover the
+    same pairs of forecast and actual: those of products with a known stock.
+    """
+    run = parse_run_date("source_table")
+    ahead = forecasts.where(F.col("date_key") > run)
+    runs = ahead.select(history_table_for("source_table").alias("_hist"), *DIMENSIONS, run.alias("_run")).distinct()
+    pairs = _scored_pairs(ahead, history).withColumn("_run", run)
+    both = null_safe_join(pairs, _carried_forward(history, runs), ["_hist", *DIMENSIONS, "_run"], "inner")
+    scores = {name: F.expr(f"1 - sum(_w * abs({value} - _a) / _a) / sum(_w)").alias(name) for name, value in (("accuracy", "_p"), ("naive_accuracy", "_naive"))}
+    return both.groupBy(
+        prediction_platform("source_table").alias("platform"), prediction_activity("source_table").alias("activity"),
+        F.date_diff("date_key", "_run").cast("bigint").alias("days_ahead"),
+    ).agg(F.sum("_w").alias("pairs"), *scores.values())
+
+
 def rupture_hit_rate(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     """Predicted stock-outs checked against history, per forecast table.
 

@@ -74,3 +74,30 @@ def urgent_orders(forecasts: DataFrame) -> DataFrame:
     rows = forecasts.select(*run, *DIMENSIONS, *dates, nan_to_null("recommended_volume").alias("recommended_volume")).where("run_date is not null")
     orders = rows.groupBy("platform", "activity", "run_date", *DIMENSIONS).agg(*[F.min(date).alias(date) for date in dates], F.max("recommended_volume").alias("recommended_volume"))
     return orders.where(F.col("last_safe_order_date") < F.date_add("run_date", DAYS_TO_NEXT_RUN))
+
+
+def stockout_changes(forecasts: DataFrame) -> DataFrame:
+    """Products whose predicted stock-out differs from that of the previous run of their platform and activity.
+
+    A product's stock-out is its earliest ``main_rupture_date`` in a run. It
+    changed if it appeared, moved or vanished, also with the product itself.
+    """
+    lineage = ("platform", "activity")
+    run = [prediction_platform("source_table").alias("platform"), prediction_activity("source_table").alias("activity"), parse_run_date("source_table").alias("run_date")]
+    rows = forecasts.select(*run, *DIMENSIONS, "main_rupture_date").where("run_date is not null")
+    found = rows.groupBy(*lineage, "run_date", *DIMENSIONS).agg(F.min("main_rupture_date").alias("_stockout"))
+    order = Window.partitionBy(*lineage).orderBy("run_date")
+    names = forecasts.select("source_table").distinct().select(*run).where("run_date is not null").distinct()
+    calendar = names.withColumns({"_previous": F.lag("run_date").over(order), "_next": F.lead("run_date").over(order)})
+    # Each run's products count for that run and, as the state before, for the next.
+    roles = F.array(
+        F.struct(F.col("run_date").alias("_of"), F.col("_previous").alias("previous_run"), F.lit(None).cast("date").alias("previous_stockout"),
+                 F.col("_stockout").alias("new_stockout"), F.lit(True).alias("still_forecast")),
+        F.struct(F.col("_next").alias("_of"), F.col("run_date").alias("previous_run"), F.col("_stockout").alias("previous_stockout"),
+                 F.lit(None).cast("date").alias("new_stockout"), F.lit(False).alias("still_forecast")),
+    )
+    both = found.join(calendar, [*lineage, "run_date"]).select(*lineage, *DIMENSIONS, F.inline(roles)).where("_of is not null and previous_run is not null")
+    columns = ("previous_run", "previous_stockout", "new_stockout", "still_forecast")
+    changes = both.withColumnRenamed("_of", "run_date").groupBy(*lineage, "run_date", *DIMENSIONS).agg(*[F.max(name).alias(name) for name in columns])
+    changes = changes.where("not previous_stockout <=> new_stockout")
+    return changes.select(*lineage, "run_date", *DIMENSIONS, *columns)
