@@ -89,7 +89,9 @@ def test_packed_pieces_give_every_document_back(docs, texts):
         assert sorted(parts) == [sum(parts[o] for o in parts if o < offset) for offset in sorted(parts)]
 
 
-def test_largest_id_of_equal_texts_stays(docs, texts):
+@pytest.mark.parametrize("sent_words", [exact_duplicates.BROADCAST_WORDS, -1])  # -1: the filter is never sent to all tasks
+def test_largest_id_of_equal_texts_stays(docs, texts, monkeypatch, sent_words):
+    monkeypatch.setattr(exact_duplicates, "BROADCAST_WORDS", sent_words)
     groups = defaultdict(list)
     for doc_id, text in texts.items():
         groups[text].append(doc_id)
@@ -99,6 +101,12 @@ def test_largest_id_of_equal_texts_stays(docs, texts):
         assert row["text_sha256"] == hashlib.sha256(texts[row["doc_id"]].encode()).hexdigest()
 
 
+def test_few_unique_texts_are_marked_as_repeated(spark):
+    size = 5_000_000
+    docs = spark.range(size).select(F.col("id").cast("string").alias("text"))
+    assert exact_duplicates.repeated_filter(docs, exact_duplicates.filter_words(size)).count() < size / 1000
+
+
 def test_only_single_documents_exceed_the_shard_limit(docs, texts):
     limit, found = 2_000, defaultdict(list)
     for row in shards.assign_shards(docs, limit).collect():

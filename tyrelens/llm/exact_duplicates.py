@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS_PER_ROW = 16
-# The filter is broadcast as 64-bit words, so this bounds it at a million rows.
-MAX_FILTER_BITS = 1 << 26
+from tyrelens.llm.storage import checkpointed
+
+# The filter grows with the texts. Only words with marks are stored, so spare bits
+# cost nothing, and of unique texts about one in two thousand leaves a mark by chance.
+BITS_PER_ROW = 4096
+BROADCAST_WORDS = 1 << 20
+
+
+def filter_words(rows: int) -> int:
+    """The filter's size in 64-bit words, a power of two."""
+    return 1 << (BITS_PER_ROW // 64 * max(1, rows) - 1).bit_length()
 
 
 def repeated_filter(docs: DataFrame, words: int) -> DataFrame:
@@ -26,7 +34,7 @@ def _place(words: int) -> tuple[str, str, str]:
     """A text's filter word and its two bits there, as SQL over ``text``."""
     code = "xxhash64(coalesce(text, ''))"
     word = f"pmod({code}, {words}L)"
-    return word, *(f"{word} * 64 + (shiftrightunsigned({code}, {shift}) & 63)" for shift in (40, 50))
+    return word, *(f"{word} * 64 + (shiftrightunsigned({code}, {shift}) & 63)" for shift in (52, 58))
 
 
 def find_duplicates(docs: DataFrame) -> DataFrame:
@@ -35,17 +43,19 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
     Texts are equal when they have the same characters; null counts as empty.
     Of equal texts the one with the largest id is kept. A row repeated under one
     id counts in ``group_size`` and shares its ``kept``. Other columns are ignored.
-    Beyond four million rows the filter lets more unique texts through to the
-    shuffle; the result stays the same.
+    The filter is sent to all tasks up to a million marked words. Where more
+    texts than that repeat, ids and digests are shuffled to meet it.
     """
     rows = docs.select("doc_id", "text")
-    wanted = max(1 << 10, BITS_PER_ROW * rows.count())
-    words = min(MAX_FILTER_BITS, 1 << (wanted - 1).bit_length()) // 64
+    words = filter_words(rows.count())
+    marked = checkpointed(repeated_filter(rows, words))
+    if marked.count() <= BROADCAST_WORDS:
+        marked = F.broadcast(marked)
     word, *bits = _place(words)
     mask = " | ".join(f"shiftleft(1L, int(({bit}) % 64))" for bit in bits)
     tested = (
         rows.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), F.expr(word).alias("word"), F.expr(mask).alias("mask"))
-        .join(F.broadcast(repeated_filter(rows, words)), "word", "left")
+        .join(marked, "word", "left")
         .withColumn("suspect", F.expr("coalesce(marks & mask = mask, false)"))
     )
     suspects = tested.where("suspect").select("doc_id", "text_sha256")
