@@ -70,6 +70,16 @@ def test_preview_counts(spark):
     assert got == {"t": 5, "u": 1}
 
 
+def test_preview_sorts_only_the_rows_it_picks(spark):
+    df = spark.range(0, 1000, 1, 4).selectExpr("concat('t', id % 3) AS source_table", "id AS x")
+    preview = reports.preview(df, 5)
+    plan = preview._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("MapInArrow"):]
+    assert "Sort" not in below and "Exchange" not in below
+    rows = preview.collect()
+    assert len({r["x"] for r in rows}) == 15 and all(r["source_table"] == f"t{r['x'] % 3}" for r in rows)
+
+
 @pytest.mark.parametrize("n, pages, last_rows", [(10_000, 1, 10_000), (10_001, 11, 1)])
 def test_pagination_threshold(spark, n, pages, last_rows):
     df = spark.range(n).selectExpr("id AS v")

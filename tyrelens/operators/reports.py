@@ -10,8 +10,11 @@ shuffles one partial row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,16 +166,35 @@ def purchase_recommendations(df: DataFrame, by: Sequence[str] = BY_TABLE) -> Dat
 
 
 def preview(df: DataFrame, n: int = 5, by: Sequence[str] = BY_TABLE) -> DataFrame:
-    """Up to ``n`` rows of each table, unchanged.
+    """The first ``n`` rows of each table, unchanged, in the order of its first columns.
 
-    Planned as a window top-k: each task keeps only ``n`` rows per table
-    before the shuffle (``WindowGroupLimit``), so the shuffle carries at most
-    ``n`` rows per table per task.
+    Each task goes through its rows batch by batch and passes on the first
+    ``n`` of each table, so nothing large is sorted or shuffled.
     """
     by = list(by)
-    order = [F.col(c).asc_nulls_first() for c in df.columns if c not in by][:5]
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    if not by:
+        return df.limit(n)
+    columns = [c for c in df.columns if c not in by][:5]
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if kept is None else pa.concat_tables([kept, rows])
+            order = pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in [*by, *columns]], null_placement="at_start")
+            seen: Counter = Counter()
+            first = []
+            for i, key in enumerate(zip(*[rows[c].take(order).to_pylist() for c in by])):
+                seen[key] += 1
+                if seen[key] <= n:
+                    first.append(i)
+            kept = rows.take(order.take(pa.array(first, pa.int64())))
+        if kept is not None:
+            yield from kept.combine_chunks().to_batches()
+
+    order = [F.col(c).asc_nulls_first() for c in columns]
+    w = Window.partitionBy(*by).orderBy(*(order or by))
+    return df.mapInArrow(first_rows, df.schema).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
 # Display settings: everything up to this many rows, else pages.
