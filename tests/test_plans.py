@@ -50,3 +50,8 @@ def test_day_accuracy_has_no_cartesian_product(spark):
     d = os.path.join(data_root(), "sf0.001")
     plan = plan_text(accuracy.weekly_accuracy(spark, d))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_weekly_quantiles_sort_no_errors(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    assert "Window" not in plan_text(accuracy.weekly_error_quantiles(spark, d))
