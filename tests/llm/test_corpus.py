@@ -256,6 +256,16 @@ def test_nearest_examples_equal_all_cosines(size, terms):
         assert np.allclose(cosines, expected[expected > 0]) and np.allclose(vectors[found] @ query, cosines)
 
 
+def test_terms_of_most_examples_are_not_listed():
+    # Term 0 stands in all 500 examples, terms 1 to 100 in five each.
+    owners, places = np.repeat(np.arange(500), 2), np.stack([np.zeros(500, int), np.arange(500) % 100 + 1], 1).ravel()
+    counts = np.arange(1000) % 7 + 1
+    index = toxicity.ExampleIndex(np.arange(101, dtype=np.uint64), np.ones(101), toxicity.Examples(list(range(500)), owners[::2] % 2, owners, places, counts))
+    assert len(index.owners) == len(index.ids) and len(index.table) == 1
+    found, cosines = index.nearest(np.array([0, 7]), np.array([1, 1]), 3)
+    assert all(index.ids[i] % 100 == 6 for i in found) and (cosines > 0.9).all()
+
+
 def test_calibrated_scores_are_probabilities():
     rng = np.random.default_rng(9)
     shares = rng.random(20_000) / 5

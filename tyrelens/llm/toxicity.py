@@ -3,7 +3,9 @@
 Texts are compared by the exact cosine of their TF-IDF vectors. An inverted
 index lists the examples of each term in blocks, with the greatest weight in each
 block. What a text can share with a block at most follows from these maxima; blocks
-that cannot hold one of its nearest examples are skipped whole.
+that cannot hold one of its nearest examples are skipped whole. The few terms that
+many examples hold would have the longest lists, so their weights are rows of a
+table, summed up for all examples at once.
 
 Where insults are rare among many other words, plain TF-IDF finds texts about
 the same topic instead. So each term's weight may also be multiplied by how well
@@ -28,6 +30,8 @@ EXAMPLES = 6_000
 NEIGHBOURS = 25
 LEAST_SHARE = 1e-6  # keeps terms in the vectors that tell nothing about the label
 BLOCK = 64  # examples
+# Terms that at least one of so many examples holds have a weight for every example instead of a list.
+FREQUENT = 16
 
 
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,6 +107,12 @@ class ExampleIndex:
         kept = new[owners] >= 0
         owners, places, weights = new[owners[kept]], places[kept], (1 + np.log(counts[kept])) * importance[places[kept]]
         weights /= np.sqrt(np.bincount(owners, weights**2, len(held)))[owners]
+        frequent = np.bincount(places, minlength=len(terms)) * FREQUENT >= max(1, len(held))
+        self.rows = np.where(frequent, np.cumsum(frequent) - 1, -1)  # of the table; -1: listed
+        self.table = np.zeros((frequent.sum(), (len(held) // BLOCK + 1) * BLOCK))
+        listed = ~frequent[places]
+        self.table[self.rows[places[~listed]], owners[~listed]] = weights[~listed]
+        owners, places, weights = owners[listed], places[listed], weights[listed]
         order = np.lexsort((owners, places))
         self.owners, self.weights = owners[order], weights[order]
         # Part i of the lists is one term's examples within block blocks[i], from starts[i] on; term t has parts from first[t] on.
@@ -119,14 +129,18 @@ class ExampleIndex:
 
     def nearest(self, places: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``size`` most similar vectors and their cosines; ties go to the first in the index."""
+        weights, rows = self.weigh(places, counts), self.rows[places]
+        frequent = rows >= 0
+        cosines = weights[frequent] @ self.table[rows[frequent]]
+        places, weights = places[~frequent], weights[~frequent]
         sizes = self.first[places + 1] - self.first[places]
-        parts, weights = spread(self.first[places], sizes), np.repeat(self.weigh(places, counts), sizes)
+        parts, weights = spread(self.first[places], sizes), np.repeat(weights, sizes)
         blocks = self.blocks[parts]
-        bounds = np.bincount(blocks, weights * self.maxima[parts], len(self.ids) // BLOCK + 1)
-        cosines = np.zeros(len(self.ids))
+        bounds = cosines.reshape(-1, BLOCK).max(axis=1)
+        bounds += np.bincount(blocks, weights * self.maxima[parts], len(bounds))
 
         def compare(chosen: np.ndarray) -> None:
-            """Cosines with all examples of the blocks that ``chosen`` flags."""
+            """Add the listed terms to the cosines with all examples of the blocks that ``chosen`` flags."""
             listed = chosen[blocks]
             starts = self.starts[parts[listed]]
             lengths = self.starts[parts[listed] + 1] - starts
