@@ -7,7 +7,9 @@ import os
 import pytest
 
 from tests.conftest import data_root
+from tyrelens.operators import acceptance
 from tyrelens.plans import accuracy, dashboard, loading, runs
+from tyrelens.sources import tables
 
 
 def plan_text(df) -> str:
@@ -62,3 +64,11 @@ def test_forecast_skill_shuffles_no_pairs(spark):
     joins = [line for line in plan_text(accuracy.forecast_skill(spark, d)).splitlines() if "Join" in line]
     # The last join is the one that pairs forecasts with the actuals of their day.
     assert "date_key" in joins[0]
+
+
+def test_run_acceptance_shuffles_rows_once(spark):
+    forecasts = tables.forecast_rows(spark, os.path.join(data_root(), "sf0.001"))
+    shuffles = [line for line in plan_text(acceptance.run_acceptance(forecasts)).splitlines() if "Exchange hashpartitioning" in line]
+    # Neither the hashes that tell rows apart nor the days are a key of further shuffles.
+    assert not [line for line in shuffles if "_code" in line or "date_key" in line]
+    assert len([line for line in shuffles if "_week" in line]) == 1

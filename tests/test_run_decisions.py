@@ -97,6 +97,14 @@ def test_run_acceptance_counts(spark):
     assert acceptance.run_acceptance(table.limit(0)).count() == 0
 
 
+def test_repeats_and_conflicts_of_one_day_are_counted_apart(spark):
+    one, two, three = ({"date_key": D(2024, 3, 10), "stock_prediction": value} for value in (1.0, 2.0, 3.0))
+    undated = {"stock_prediction": 1.0}
+    rows = [one, one, one, two, two, three, undated, undated, undated | {"stock_prediction": 2.0}, one | {"date_key": D(2024, 3, 11)}]
+    found = acceptance.run_acceptance(forecasts(spark, *rows)).collect()
+    assert [tuple(r)[1:] for r in found] == [(10, 4, 2, 0, 0, 1, None)]
+
+
 @pytest.mark.parametrize("text, folded", [("Été", "ete"), ("ÉTE", "ete"), ("İ", "i"), ("4 Saisons", "4 saisons"), ("Ａ", "ａ"), ("", "")])
 def test_fold(text, folded):
     assert spellings.fold(text) == folded

run_acceptance: forecast rows are shuffled once, by product and week

Symptom: run_acceptance shuffled 347 MB for 0.07 GB of forecasts.
Evidence: rows were grouped three times, by all their values, by day and product, and by product. Each grouping shuffled nearly every row again (150 and 128 MB for the first two), since few rows are repeats.
Fix: rows are shuffled once, by product and week, and ranked there; repeats, conflicts and days are counted from the ranks.
Effect: at 1 GB of input CPU 984 -> 869 s, shuffle 4.41 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 705 -> 377 MB; at 6 GB of input CPU 4272 -> 3375 s, shuffle 28.08 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 8.08 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 872 -> 273 MB; with hot keys, at 1 GB of input CPU 944 -> 863 s, shuffle 4.27 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 705 -> 377 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tyrelens.functions.dates import week_start
 from tyrelens.functions.lineage import parse_run_date
 from tyrelens.functions.values import nan_to_null
 from tyrelens.schema import DIMENSIONS, KEY
@@ -28,25 +29,33 @@ def rejected_rows(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumn("reasons", reasons).where(F.size("reasons") > 0)
 
 
-def _keys(forecasts: DataFrame) -> DataFrame:
-    """Rows, distinct rows and faults of every day and product of each table.
+def _products(forecasts: DataFrame) -> DataFrame:
+    """Counts of rows, repeats, conflicts, faults and forecast days of every product of each table.
 
     Rows are told apart by 96 bits of hash and the places of their nulls, so
-    only these travel, not the whole rows. Equal rows merge before the shuffle.
+    only these travel, not the whole rows. They are shuffled once, by product
+    and week: such rows are neighbours in a run, so they compress well, and a
+    product with very many rows is still spread.
     """
     values = [F.col(f"`{name}`") for name in sorted(set(forecasts.columns) - set(PRODUCT) - {"date_key"})]
     nulls = F.concat(*[F.when(value.isNull(), F.lit("0")).otherwise(F.lit("1")) for value in values])
-    missing, reversed_band = (found.cast("bigint") for found in _faults().values())
+    missing, reversed_band = _faults().values()
     rows = forecasts.select(
-        "source_table", *KEY, F.xxhash64(*values, nulls).alias("_code"), F.hash(*values, nulls).alias("_check"),
+        "source_table", *KEY, week_start("date_key").alias("_week"), F.xxhash64(*values, nulls).alias("_code"), F.hash(*values, nulls).alias("_check"),
         missing.alias("_missing"), reversed_band.alias("_reversed"),
-    )
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
-    return distinct.groupBy("source_table", *KEY).agg(
-        F.sum("_rows").alias("rows"),
-        F.count("*").alias("distinct_rows"),
-        F.expr("sum(_rows * _missing)").alias("missing_predictions"),
-        F.expr("sum(_rows * _reversed)").alias("reversed_bands"),
+    ).repartition(*PRODUCT, "_week")
+    # Equal rows share a rank, the number of the first of them.
+    same_key = Window.partitionBy(*PRODUCT, "_week", "date_key").orderBy("_code", "_check")
+    numbered = rows.withColumns({
+        "_number": F.row_number().over(same_key), "_rank": F.rank().over(same_key), "_variant": F.dense_rank().over(same_key),
+    })
+    return numbered.groupBy(*PRODUCT).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("_number") > F.col("_rank")).alias("exact_repeats"),
+        F.count_if((F.col("_number") == F.col("_rank")) & (F.col("_variant") == 2)).alias("conflicting_keys"),
+        F.count_if("_missing").alias("missing_predictions"),
+        F.count_if("_reversed").alias("reversed_bands"),
+        F.count_if((F.col("_number") == 1) & F.col("date_key").isNotNull()).alias("_days"),
     )
 
 
@@ -67,20 +76,13 @@ def run_acceptance(forecasts: DataFrame) -> DataFrame:
     with fewer than 30 forecast days. ``lost_products`` were in the run before
     but are not in this one; it is null without a run before.
     """
-    products = _keys(forecasts).groupBy(*PRODUCT).agg(
-        F.sum("rows").alias("rows"),
-        F.expr("sum(rows - distinct_rows)").alias("exact_repeats"),
-        F.count_if(F.col("distinct_rows") > 1).alias("conflicting_keys"),
-        F.sum("missing_predictions").alias("missing_predictions"),
-        F.sum("reversed_bands").alias("reversed_bands"),
-        F.count("date_key").alias("_days"),
-    )
+    products = _products(forecasts)
     counts = ["rows", "exact_repeats", "conflicting_keys", "missing_predictions", "reversed_bands"]
     # One row per table, from the names alone.
     runs = _previous_runs(forecasts.select("source_table").distinct())
     # A product is lost after a run if its next appearance is not in the run that follows.
     appearances = Window.partitionBy("_family", *DIMENSIONS).orderBy("_run")
-    seen = products.select(*PRODUCT).join(runs, "source_table").withColumn("_again", F.lead("source_table").over(appearances))
+    seen = forecasts.select(*PRODUCT).distinct().join(runs, "source_table").withColumn("_again", F.lead("source_table").over(appearances))
     lost = seen.where("_next is not null and not _again <=> _next").groupBy(F.col("_next").alias("source_table")).agg(F.count("*").alias("_lost"))
     report = products.groupBy("source_table").agg(
         *[F.sum(name).alias(name) for name in counts], F.count_if(F.col("_days") < FULL_HORIZON_DAYS).alias("short_products")
